@@ -164,6 +164,33 @@ def store_key_check(obj: Column) -> tuple[Column, Column]:
     return accepted, reason
 
 
+def analysis_columns(obj) -> list:
+    """The analysis record of a filtered-topic payload: post id and creation text with fallbacks."""
+    return [
+        F.coalesce(string_field(obj, "reddit_id"), string_field(obj, "id")).alias("reddit_id"),
+        string_field(obj, "title").alias("title"),
+        string_field(obj, "selftext").alias("selftext"),
+        string_field(obj, "subreddit").alias("subreddit"),
+        F.coalesce(raw_field_text(obj, "created"), raw_field_text(obj, "created_utc")).alias("created"),
+        int_field(obj, "num_comments").alias("num_comments"),
+        int_field(obj, "ups").alias("ups"),
+        int_field(obj, "downs").alias("downs"),
+    ]
+
+
+def store_columns(obj, topic) -> list:
+    """Stored-table columns of a decoded post; the community falls back to the message topic."""
+    return [
+        string_field(obj, "id").alias("reddit_id"),
+        string_field(obj, "title").alias("title"),
+        string_field(obj, "selftext").alias("selftext"),
+        F.coalesce(string_field(obj, "subreddit"), topic).alias("subreddit"),
+        int_field(obj, "num_comments").alias("num_comments"),
+        int_field(obj, "ups").alias("ups"),
+        int_field(obj, "downs").alias("downs"),
+    ]
+
+
 def post_to_json(struct: Column, keep_nulls: bool = False, epoch_seconds: bool = False) -> Column:
     """Serialise a post struct as compact JSON with non-ASCII kept.
 

@@ -33,24 +33,10 @@ def post_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.decode_posts(tables.topic_messages(spark, tables_dir), COORDS)
 
 
-def analysis_columns(obj) -> list:
-    """The analysis record of a filtered-topic payload: post id and creation text with fallbacks."""
-    return [
-        F.coalesce(pl.string_field(obj, "reddit_id"), pl.string_field(obj, "id")).alias("reddit_id"),
-        pl.string_field(obj, "title").alias("title"),
-        pl.string_field(obj, "selftext").alias("selftext"),
-        pl.string_field(obj, "subreddit").alias("subreddit"),
-        F.coalesce(pl.raw_field_text(obj, "created"), pl.raw_field_text(obj, "created_utc")).alias("created"),
-        pl.int_field(obj, "num_comments").alias("num_comments"),
-        pl.int_field(obj, "ups").alias("ups"),
-        pl.int_field(obj, "downs").alias("downs"),
-    ]
-
-
 def analysis_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filtered-topic messages decoded into the analysis record, with their message time."""
     parsed = _parsed(spark, tables_dir).where(F.col("topic") == FILTERED_TOPIC)
-    return parsed.select("partition", "offset", "timestamp", *analysis_columns(F.col("obj")))
+    return parsed.select("partition", "offset", "timestamp", *pl.analysis_columns(F.col("obj")))
 
 
 def created_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,23 +60,10 @@ def required_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select(*COORDS, accepted.alias("accepted"), reason.alias("reason"))
 
 
-def store_columns(obj, topic) -> list:
-    """Stored-table columns of a decoded post; the community falls back to the message topic."""
-    return [
-        pl.string_field(obj, "id").alias("reddit_id"),
-        pl.string_field(obj, "title").alias("title"),
-        pl.string_field(obj, "selftext").alias("selftext"),
-        F.coalesce(pl.string_field(obj, "subreddit"), topic).alias("subreddit"),
-        pl.int_field(obj, "num_comments").alias("num_comments"),
-        pl.int_field(obj, "ups").alias("ups"),
-        pl.int_field(obj, "downs").alias("downs"),
-    ]
-
-
 def store_row_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message mapped to the stored-table columns (no local id yet)."""
     parsed = _parsed(spark, tables_dir)
-    return parsed.select(*COORDS, *store_columns(F.col("obj"), F.col("topic")))
+    return parsed.select(*COORDS, *pl.store_columns(F.col("obj"), F.col("topic")))
 
 
 def payload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
