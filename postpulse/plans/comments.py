@@ -75,3 +75,13 @@ def parse_comment_payloads(payloads: DataFrame, value: str = "value") -> DataFra
         else:
             cols.append(pl.string_field(obj, field.name).alias(field.name))
     return parsed.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
+COMMENT_STUB_DROP_SQL = "SELECT * FROM post_comments WHERE kind IS DISTINCT FROM 'more'"
+
+COMMENT_PROJECTION_SQL = """
+SELECT post_id, position, id, coalesce(nullif(body, ''), 'Deleted') AS body, score,
+       make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)) AS created_utc, permalink, ups, downs,
+       coalesce(nullif(author.name, ''), 'Deleted') AS author
+FROM post_comments WHERE kind IS DISTINCT FROM 'more'"""

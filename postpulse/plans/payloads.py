@@ -145,3 +145,18 @@ def approx_distinct_posts_per_minute(spark: SparkSession, tables_dir: str) -> Da
     ids = ids.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     return (ids.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"))
             .agg(F.approx_count_distinct("id", DISTINCT_RSD).alias("distinct_posts")))
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
+LATE_MESSAGE_REPORT_SQL = """
+WITH prior AS (
+  SELECT topic, "partition", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM topic_messages
+)
+SELECT topic, "partition", count(*) AS messages,
+       count(*) FILTER (WHERE "timestamp" < prior_max) AS late_messages,
+       coalesce(max(CASE WHEN "timestamp" < prior_max
+                         THEN (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 END), 0.0) AS max_lateness_s
+FROM prior GROUP BY topic, "partition\""""

@@ -89,3 +89,37 @@ def approx_ups_quantiles_per_community(spark: SparkSession, tables_dir: str) ->
     return (posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("posts"), q.alias("_q"))
             .select("subreddit", "posts", F.col("_q")[0].alias("ups_p50"),
                     F.col("_q")[1].alias("ups_p90"), F.col("_q")[2].alias("ups_p99")))
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
+SUBMISSION_PROJECTION_SQL = """
+SELECT title, selftext, url, score, coalesce(nullif(author.name, ''), 'Deleted') AS authorName, id,
+       make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)) AS created_utc,
+       permalink, ups, downs, num_comments, subreddit
+FROM submissions"""
+
+FOOD_SCIENCE_WAR_TITLES_SQL = """
+SELECT id, timezone('UTC', fetched_at) AS fetched_at, subreddit, title
+FROM submissions
+WHERE regexp_matches(title, '(food)|(science)|(war)')"""
+
+FOOD_SCIENCE_WAR_HITS_SQL = """
+WITH posts AS (
+  SELECT * FROM submissions QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+), hits AS (
+  SELECT subreddit, k.keyword FROM posts, (VALUES ('food'), ('science'), ('war')) AS k(keyword)
+  WHERE regexp_matches(title, k.keyword)
+)
+SELECT subreddit, keyword, count(*) AS posts FROM hits GROUP BY subreddit, keyword"""
+
+COMMUNITY_ENGAGEMENT_SUMMARY_SQL = """
+WITH posts AS (
+  SELECT * FROM submissions QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+)
+SELECT subreddit, count(*) AS posts, CAST(sum(score) AS BIGINT) AS total_score,
+       CAST(sum(ups) AS BIGINT) AS total_ups, CAST(sum(downs) AS BIGINT) AS total_downs,
+       CAST(sum(num_comments) AS BIGINT) AS total_num_comments,
+       count(DISTINCT CASE WHEN author.name <> '' THEN author.name END) AS authors,
+       make_timestamp(CAST(round(min(created_utc) * 1000000) AS BIGINT)) AS first_created,
+       make_timestamp(CAST(round(max(created_utc) * 1000000) AS BIGINT)) AS last_created
+FROM posts GROUP BY subreddit"""

@@ -46,3 +46,45 @@ def top_n_per_community(spark: SparkSession, tables_dir: str, sort: str = "top",
                         n: int = DEFAULT_LIMIT) -> DataFrame:
     """The first ``n`` posts of each community under ``sort``; ``n <= 0`` keeps all."""
     return ranked(spark, tables_dir, sort, n)
+
+
+# Reference SQL (DuckDB dialect) of each ranking over the same tables, used by the tests.
+_LATEST_POSTS_SQL = """WITH posts AS (
+  SELECT * FROM submissions
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+)"""
+_RANKED_SQL = """
+SELECT subreddit, id, sort_key,
+       CAST(row_number() OVER (PARTITION BY subreddit ORDER BY sort_key DESC, id ASC) AS INTEGER) AS rank
+FROM keyed"""
+
+RANK_TOP_SQL = _LATEST_POSTS_SQL + """, keyed AS (
+  SELECT subreddit, id, CAST(score AS DOUBLE) AS sort_key FROM posts
+)""" + _RANKED_SQL
+
+RANK_HOT_SQL = _LATEST_POSTS_SQL + """, keyed AS (
+  SELECT subreddit, id,
+         round(sign(score) * log10(greatest(abs(CAST(score AS DOUBLE)), 1)) + created_utc / 45000, 7) AS sort_key
+  FROM posts
+)""" + _RANKED_SQL
+
+RANK_NEW_SQL = _LATEST_POSTS_SQL + """, keyed AS (
+  SELECT subreddit, id, CAST(created_utc AS DOUBLE) AS sort_key FROM posts
+)""" + _RANKED_SQL
+
+RANK_CONTROVERSIAL_SQL = _LATEST_POSTS_SQL + """, keyed AS (
+  SELECT subreddit, id,
+         CASE WHEN ups > 0 AND downs > 0
+              THEN round(pow(CAST(ups AS DOUBLE) + downs, CAST(least(ups, downs) AS DOUBLE) / greatest(ups, downs)), 7)
+              ELSE 0 END AS sort_key
+  FROM posts
+)""" + _RANKED_SQL
+
+RANK_RISING_SQL = _LATEST_POSTS_SQL + """, ref AS (SELECT max(created_utc) AS as_of FROM posts),
+keyed AS (
+  SELECT subreddit, id, round(score / greatest((as_of - created_utc) / 3600.0, 1), 7) AS sort_key
+  FROM posts, ref
+  WHERE created_utc BETWEEN as_of - 86400 AND as_of
+)""" + _RANKED_SQL
+
+TOP_100_PER_COMMUNITY_SQL = "SELECT * FROM (" + RANK_TOP_SQL + ") WHERE rank <= 100"

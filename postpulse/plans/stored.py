@@ -35,3 +35,19 @@ def duplicate_post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("local_id").alias("last_local_id"),
         F.array_sort(F.collect_set("subreddit")).alias("communities"))
     return grouped.where(F.col("copies") > 1)
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
+POST_COUNT_SQL = "SELECT count(*) AS post_count FROM stored_posts"
+
+STORED_POSTS_VIEW_SQL = "SELECT local_id, reddit_id, title, selftext, subreddit FROM stored_posts"
+
+TITLE_PREFIX_SQL = "SELECT local_id, substring(title, 1, 50) AS title_prefix FROM stored_posts"
+
+DUPLICATE_POST_REPORT_SQL = """
+SELECT reddit_id, count(*) AS copies, min(local_id) AS first_local_id, max(local_id) AS last_local_id,
+       list_sort(list_distinct(list(subreddit) FILTER (WHERE subreddit IS NOT NULL))) AS communities
+FROM stored_posts
+WHERE reddit_id IS NOT NULL
+GROUP BY reddit_id
+HAVING count(*) > 1"""

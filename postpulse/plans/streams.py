@@ -124,3 +124,23 @@ def latest_post_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "post-snapshot")
     start_snapshot_stream(spark, table_topics(tables_dir), f"{work}/posts", f"{work}/_cp")
     return read_snapshot(spark, f"{work}/posts")
+
+
+# Reference SQL (DuckDB dialect) of the stream results, used by the tests.
+FILTERED_MINUTE_COUNTS_SQL = """
+SELECT timezone('UTC', time_bucket(INTERVAL 1 minute, "timestamp")) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 1 minute, "timestamp")) + INTERVAL 1 minute AS window_end,
+       count(*) AS "count"
+FROM topic_messages WHERE topic = 'filtered_results' AND "timestamp" IS NOT NULL
+GROUP BY 1, 2"""
+
+TOPIC_MINUTE_COUNTS_SQL = """
+SELECT topic, timezone('UTC', time_bucket(INTERVAL 1 minute, "timestamp")) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 1 minute, "timestamp")) + INTERVAL 1 minute AS window_end,
+       count(*) AS "count"
+FROM topic_messages WHERE "timestamp" IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+COMMUNITY_TOPICS_SQL = """
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
+FROM topic_messages WHERE topic <> 'filtered_results'"""
