@@ -7,6 +7,11 @@ partitions, numbers rows inside each partition in sorted order, and adds the num
 same group has in earlier partitions. The per-(partition, group) counts are tiny (at most
 partitions + groups rows), so adaptive execution broadcasts them back to the rows at run time.
 
+The numbered rows are written once with a reliable ``checkpoint()`` to the session's checkpoint
+folder before the counts are taken: both uses then read the same partitions (two independent
+range shuffles could sample different boundaries), and a lost executor is recovered from the
+checkpoint rather than by recomputing the shuffle. Pass only the columns the caller needs.
+
 ``top_in_groups`` covers the common "first N per group" case: for N up to Spark's window group
 limit threshold, Spark keeps only the first N rows per group in each map task before the
 shuffle, which bounds the data any group sends.
@@ -19,6 +24,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.session import work_root
+
 # Largest N for which Spark applies its partial window group limit by default.
 GROUP_LIMIT_THRESHOLD = 1000
 
@@ -37,9 +44,10 @@ def sequence_in_groups(df: DataFrame, groups: list[str], order: list[Column], ou
     are; partition ids then follow the global sort order.
     """
     keys = [F.col(g) for g in groups] + list(order)
+    work_root(df.sparkSession)
     ranged = df.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
     tagged = (ranged.withColumn("_seq_part", F.spark_partition_id())
-              .withColumn("_seq_pos", F.monotonically_increasing_id()))
+              .withColumn("_seq_pos", F.monotonically_increasing_id())).checkpoint(eager=True)
     spans = (tagged.groupBy("_seq_part", *groups)
              .agg(F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_pos").alias("_seq_first")))
     earlier = Window.partitionBy(*groups).orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
