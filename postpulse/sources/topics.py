@@ -30,6 +30,7 @@ class FileTopics:
 
     path: str
     glob: str | None = None
+    max_files_per_trigger: int | None = None
 
     def _reader(self, reader):
         reader = reader.schema(ENVELOPE)
@@ -40,10 +41,10 @@ class FileTopics:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._reader(spark.read).parquet(self.path).select(*ENVELOPE_COLUMNS)
 
-    def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession) -> DataFrame:
         reader = self._reader(spark.readStream)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.path).select(*ENVELOPE_COLUMNS)
 
 

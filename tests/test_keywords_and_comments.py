@@ -27,17 +27,18 @@ def test_invalid_pattern_fails_before_reading(spark):
 
 def test_keyword_filter_laws(spark):
     where = tables_dir("odd")
-    ids = lambda kws: sorted(tuple(r) for r in post_jobs.keyword_title_filter(spark, where, kws).collect())
-    every = ids([])
+
+    def kept(keywords):
+        return sorted(tuple(r) for r in post_jobs.keyword_title_filter(spark, where, keywords).collect())
+
+    every, food, war = kept([]), kept(["food"]), kept(["war"])
+    both, food_science = kept(["food", "war"]), kept(["food", "science"])
     titled = post_jobs.submission_projection(spark, where).where(F.col("title").isNotNull()).count()
     assert len(every) == titled
-    union = sorted(set(ids(["food"])) | set(ids(["war"])))
-    assert ids(["food", "war"]) == sorted(ids(["food"]) + [r for r in ids(["war"]) if r not in set(ids(["food"]))])
-    assert set(ids(["food", "war"])) == set(union)
-    assert set(ids(["food"])) <= set(ids(["food", "science"]))
-    software = [r for r in ids(["war"]) if "war" not in r[3].replace("software", "")]
-    assert all("software" in r[3] for r in software)
-    assert not any("food" not in r[3] for r in ids(["food"]))
+    assert set(both) == set(food) | set(war)
+    assert set(food) <= set(food_science)
+    assert all("food" in r[3] for r in food)
+    assert any("software" in r[3] and "war" not in r[3].replace("software", "") for r in war)
 
 
 def test_selftext_never_matches(spark):
