@@ -13,9 +13,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task, and the per-row
+    decoding and scoring after it would run on one core. At scale a scan has far more partitions
+    than cores and this is a no-op. Catalyst still pushes column pruning and filters below the
+    repartition into the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:

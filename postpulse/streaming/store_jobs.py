@@ -11,27 +11,32 @@ from postpulse.functions.sentiment import Lexicon, text_label
 from postpulse.operators.aggregates import sentiment_totals
 from postpulse.schemas import STORED
 from postpulse.sources import batches
+from postpulse.sources.tables import spread
 from postpulse.sources.store import CYCLE, PostStore, cycle_totals
 from postpulse.sources.topics import read_topics
 from postpulse.streaming.runner import AVAILABLE_NOW, Trigger, run, snapshot_writer
 
-# Within a batch, accepted messages get ids in arrival order of each topic partition.
+# Coordinates of a message; ids grow with offset within each topic partition.
 ARRIVAL_ORDER = ("topic", "partition", "offset")
 
 
-def store_batch(store: PostStore, messages: DataFrame, batch_id) -> int:
-    """Quarantine the batch's rejected messages and append the accepted ones with new local ids."""
-    parsed = messages.withColumn("obj", pl.parse_payload(F.col("value"))).persist()
+def store_batch(store: PostStore, messages: DataFrame, batch_id) -> None:
+    """Quarantine the batch's rejected messages and append the accepted ones with new local ids.
+
+    The batch is decoded once (spread over the cores when it arrives in fewer partitions) and
+    kept for the three passes over it: quarantine, id blocks and the append.
+    """
+    obj = pl.parse_payload(F.col("value"))
+    parsed = spread(messages).select("topic", "partition", "offset", "timestamp", "value", obj.alias("obj"))
+    accepted, reason = pl.store_key_check(F.col("obj"))
+    flagged = parsed.withColumn("_accepted", accepted).withColumn("reason", reason).persist()
     try:
-        accepted, reason = pl.store_key_check(F.col("obj"))
-        flagged = parsed.withColumn("_accepted", accepted).withColumn("reason", reason)
         store.quarantine(flagged.where(~F.col("_accepted")), batch_id)
         rows = flagged.where(F.col("_accepted")).select(
             *ARRIVAL_ORDER, *pl.store_columns(F.col("obj"), F.col("topic")))
-        order = [F.col(c).asc() for c in ARRIVAL_ORDER]
-        return store.append(rows, batch_id, order)
+        store.append_messages(rows, batch_id)
     finally:
-        parsed.unpersist()
+        flagged.unpersist()
 
 
 def start_store_consumer(spark: SparkSession, source, store: PostStore, checkpoint: str,

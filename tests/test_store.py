@@ -32,13 +32,13 @@ def test_create_keeps_existing_rows(spark):
 def test_replayed_batch_is_stored_once(spark):
     store = new_store(spark)
     messages = tables.topic_messages(spark, DATA)
-    first = store_batch(store, messages, 0)
-    again = store_batch(store, messages, 0)
-    assert again == 0
+    store_batch(store, messages, 0)
+    first = store.scan().collect()
+    store_batch(store, messages, 0)
     rows = store.scan().collect()
-    assert len(rows) == first and len({r.local_id for r in rows}) == first
-    accepted = store.quarantined().count() + first
-    assert accepted == messages.count()
+    assert sorted(rows) == sorted(first)
+    assert len({r.local_id for r in rows}) == len(rows)
+    assert store.quarantined().count() + len(rows) == messages.count()
 
 
 def test_consumer_restart_and_id_order(spark):
@@ -105,3 +105,21 @@ def test_incremental_totals_equal_full_report(spark):
     from postpulse.sources.batches import read_latest_batch
     streamed = read_latest_batch(spark, f"{work}/totals", TOTALS).collect()
     assert normalized_rows(streamed) == normalized_rows(sentiment_jobs.stored_sentiment_report(spark, DATA).collect())
+
+
+def test_message_ids_grow_with_offset_per_partition(spark):
+    store = new_store(spark)
+    rows = [("t1", 0, o, f"t1-0-{o:03d}") for o in (5, 7, 9)] + [("t1", 1, o, f"t1-1-{o:03d}") for o in (0, 1)] + \
+           [("t2", 0, o, f"t2-0-{o:03d}") for o in (100, 140)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, reddit_id string").select(
+        "topic", "partition", "offset", "reddit_id", *[F.lit(None).cast(t).alias(c) for c, t in
+        [("title", "string"), ("selftext", "string"), ("subreddit", "string"), ("num_comments", "int"),
+         ("ups", "int"), ("downs", "int")]])
+    store.append_messages(df, 0)
+    store.append_messages(df.withColumn("offset", F.col("offset") + 1000), 1)
+    got = {r.reddit_id: r.local_id for r in store.scan().where(F.col("local_id") <= store.highest_id()).collect()}
+    first = [r.local_id for r in store.scan().collect()]
+    assert len(first) == len(set(first)) == 2 * len(rows)
+    for prefix in ("t1-0", "t1-1", "t2-0"):
+        ids = [got[k] for k in sorted(got) if k.startswith(prefix)]
+        assert ids == sorted(ids)
