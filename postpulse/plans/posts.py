@@ -33,6 +33,26 @@ def keyword_title_filter(spark: SparkSession, tables_dir: str, keywords=DEFAULT_
     return subs.where(F.col("title").rlike(pattern)).select("id", "fetched_at", "subreddit", "title")
 
 
+def publish_by_community(spark: SparkSession, tables_dir: str, sink=None) -> DataFrame:
+    """Publish every current post as a JSON message to the topic named after its community.
+
+    Messages hold every post key (NULL as JSON null, creation time in epoch seconds, the author's
+    name or ``Deleted``). ``sink`` is ``FileTopics`` or ``KafkaTopics``; by default a new topic
+    folder in the work folder, partitioned by topic. Returns the published ``topic, value`` rows.
+    """
+    from postpulse.session import new_work_dir
+    from postpulse.sources.topics import FileTopics, publish
+    posts = current_posts(spark, tables_dir)
+    record = F.struct("title", "selftext", "url", "score", author_name(F.col("author")).alias("authorName"),
+                      "id", "created_utc", "permalink", "ups", "downs", "num_comments")
+    messages = posts.select(F.col("subreddit").alias("topic"), post_to_json(record, keep_nulls=True).alias("value"))
+    sink = sink or FileTopics(new_work_dir(spark, "community-topics"))
+    publish(messages, sink)
+    if isinstance(sink, FileTopics):
+        return spark.read.parquet(sink.path).select("topic", "value")
+    return messages
+
+
 def keyword_matches(posts: DataFrame, keywords, spark: SparkSession) -> DataFrame:
     """One row per post and distinct keyword its title matches, as column ``keyword``."""
     keywords = distinct_keywords(keywords)

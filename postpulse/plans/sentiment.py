@@ -88,9 +88,10 @@ def keyword_sentiment_totals(spark: SparkSession, tables_dir: str, keywords=DEFA
     """
     lex = load_lexicon(spark, tables_dir)
     posts = current_posts(spark, tables_dir).select("id", "title", "ups", "downs", "num_comments")
-    matched = keyword_matches(posts, keywords, spark)
+    # A label is NULL exactly when the title is; filtering the title keeps the scorer out of the filter.
+    matched = keyword_matches(posts.where(F.col("title").isNotNull()), keywords, spark)
     labelled = matched.withColumn("sentiment", sent.text_label("title", lex))
-    return sentiment_totals(labelled, ("keyword",)).where(F.col("sentiment").isNotNull())
+    return sentiment_totals(labelled, ("keyword",))
 
 
 def hourly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,6 +119,17 @@ def creation_minute_counts_watermarked(spark: SparkSession, tables_dir: str,
     return spark.read.schema(WINDOW_COUNTS).parquet(f"{work}/out")
 
 
+def sentiment_totals_console(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print the running totals per label of the filtered topic to the console after each
+    micro-batch (complete mode), and return the final totals."""
+    from postpulse.streaming.console import start_console
+    work = new_work_dir(spark, "totals-console")
+    rows = analysis.labelled_stream(spark, table_topics(tables_dir), load_lexicon(spark, tables_dir))
+    start_console(analysis.totals(rows), "complete", f"{work}/_cp_console")
+    analysis.start_snapshot(analysis.totals(rows), f"{work}/totals", f"{work}/_cp")
+    return batches.read_latest_batch(spark, f"{work}/totals", TOTALS)
+
+
 def latest_post_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per post id from the community topics, upserted batch by batch."""
     work = new_work_dir(spark, "post-snapshot")

@@ -97,9 +97,10 @@ def watch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lex = load_lexicon(spark, tables_dir)
     listed = config_listings(spark, tables_dir, ["title", "num_comments"]).where("pattern_ok")
-    matched = listed.where(F.when(F.col("pattern_ok"), F.rlike(F.col("title"), F.col("pattern"))))
+    matched = listed.where(F.col("title").isNotNull() &
+                           F.when(F.col("pattern_ok"), F.rlike(F.col("title"), F.col("pattern"))))
     labelled = matched.withColumn("sentiment", sent.text_label("title", lex))
-    return sentiment_totals(labelled, ("config_id",)).where(F.col("sentiment").isNotNull())
+    return sentiment_totals(labelled, ("config_id",))
 
 
 def listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
