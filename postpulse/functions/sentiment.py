@@ -26,6 +26,7 @@ rows are; there is no join, no regrouping of tokens and no Python in the hot pat
 from __future__ import annotations
 
 import json
+import string
 import zlib
 from dataclasses import dataclass
 
@@ -118,18 +119,21 @@ class Lexicon:
 
 
 def _tokens_sql(text: str) -> str:
-    stripped = f"regexp_replace(t, {sql_string(_OUTER_PUNCT)}, '')"
-    kept = f"CASE WHEN length({stripped}) >= 2 THEN {stripped} ELSE t END"
+    # Only tokens that begin or end with ASCII punctuation go through the regex, once each.
+    punct = sql_string(string.punctuation)
+    edged = f"instr({punct}, substr(t, 1, 1)) > 0 OR instr({punct}, substr(t, -1, 1)) > 0"
+    stripped = (f"element_at(transform(array(regexp_replace(t, {sql_string(_OUTER_PUNCT)}, '')), "
+                f"s -> CASE WHEN length(s) >= 2 THEN s ELSE t END), 1)")
+    kept = f"CASE WHEN {edged} THEN {stripped} ELSE t END"
     return (f"filter(transform(split({text}, {sql_string(_WHITESPACE)}), t -> {kept}), "
             f"t -> length(t) >= 2)")
 
 
 def _annotated_sql(text: str, lexicon: Lexicon) -> str:
     lookup = (f"try_element_at(get({lexicon.literal_sql()}, "
-              f"CAST(pmod(crc32(encode(lower(t), 'UTF-8')), {lexicon.bucket_count()}) AS INT)), lower(t))")
-    return (f"transform({_tokens_sql(text)}, t -> named_struct("
-            f"'t', t, 'l', lower(t), 'e', {lookup}, "
-            f"'caps', upper(t) = t AND lower(t) != t))")
+              f"CAST(pmod(crc32(encode(l, 'UTF-8')), {lexicon.bucket_count()}) AS INT)), l)")
+    entry = f"named_struct('t', t, 'l', l, 'e', {lookup}, 'caps', upper(t) = t AND l != t)"
+    return f"transform({_tokens_sql(text)}, t -> element_at(transform(array(lower(t)), l -> {entry}), 1))"
 
 
 def _sum_sql() -> str:
