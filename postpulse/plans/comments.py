@@ -9,6 +9,7 @@ from postpulse.functions import payload as pl
 from postpulse.functions import sentiment as sent
 from postpulse.operators.comments import drop_stubs, nest_comments, project_comments
 from postpulse.plans.common import current_posts, flat_posts, load_lexicon
+from postpulse.plans.sentiment import _SCORES_SQL
 from postpulse.schemas import COMMENT
 from postpulse.session import new_work_dir
 from postpulse.sources import tables
@@ -85,3 +86,12 @@ SELECT post_id, position, id, coalesce(nullif(body, ''), 'Deleted') AS body, sco
        make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)) AS created_utc, permalink, ups, downs,
        coalesce(nullif(author.name, ''), 'Deleted') AS author
 FROM post_comments WHERE kind IS DISTINCT FROM 'more'"""
+
+COMMENT_SENTIMENT_BY_POST_SQL = (
+    """WITH comments AS (
+      SELECT * FROM post_comments WHERE kind IS DISTINCT FROM 'more' AND body IS NOT NULL AND body <> ''
+      QUALIFY row_number() OVER (PARTITION BY id) = 1
+    ), texts AS (SELECT id AS key, body AS text FROM comments),""" + _SCORES_SQL + """
+    SELECT post_id, count(*) AS comments, count(*) FILTER (WHERE sentiment = 'good') AS good,
+           count(*) FILTER (WHERE sentiment = 'bad') AS bad, count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
+    FROM comments JOIN labels ON key = id GROUP BY post_id""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duckdb_rows, normalized_rows, tables_dir
-from postpulse.plans import comments, payloads, posts, ranking, stored, streams
+from postpulse.plans import comments, payloads, posts, ranking, sentiment, stored, streams
 
 CASES = [
     (ranking.rank_top, ranking.RANK_TOP_SQL),
@@ -28,6 +28,18 @@ CASES = [
     (streams.minute_message_counts_stream, streams.FILTERED_MINUTE_COUNTS_SQL),
     (streams.topic_minute_counts, streams.TOPIC_MINUTE_COUNTS_SQL),
     (streams.topic_union_read, streams.COMMUNITY_TOPICS_SQL),
+    (sentiment.sentiment_score, sentiment.SENTIMENT_SCORE_SQL),
+    (sentiment.stored_post_sentiment, sentiment.STORED_POST_SENTIMENT_SQL),
+    (sentiment.sentiment_sql_function, sentiment.STORED_POST_SENTIMENT_SQL),
+    (sentiment.sentiment_label, sentiment.SENTIMENT_LABEL_SQL),
+    (sentiment.selftext_sentiment, sentiment.SELFTEXT_SENTIMENT_SQL),
+    (sentiment.stored_sentiment_report, sentiment.STORED_SENTIMENT_REPORT_SQL),
+    (sentiment.stored_sentiment_by_community, sentiment.STORED_SENTIMENT_BY_COMMUNITY_SQL),
+    (sentiment.community_sentiment_totals, sentiment.COMMUNITY_SENTIMENT_TOTALS_SQL),
+    (sentiment.keyword_sentiment_totals, sentiment.FOOD_SCIENCE_WAR_SENTIMENT_TOTALS_SQL),
+    (sentiment.hourly_sentiment_trend, sentiment.HOURLY_SENTIMENT_TREND_SQL),
+    (sentiment.top_posts_per_label, sentiment.TOP_POSTS_PER_LABEL_SQL),
+    (comments.comment_sentiment_by_post, comments.COMMENT_SENTIMENT_BY_POST_SQL),
 ]
 
 
