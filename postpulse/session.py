@@ -7,8 +7,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time, adaptive execution, and exact Unicode handling.
+# Settings the jobs are tuned for: UTC session time, adaptive execution with skew handling, and
+# RocksDB for stream state, which keeps large keyed state (one row per post) off the JVM heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -50,14 +50,25 @@ class FileTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics of a Kafka cluster (needs the Kafka connector package)."""
+    """Topics of a Kafka cluster (needs the Kafka connector package).
+
+    ``min_partitions`` asks the connector to split offset ranges so that a topic with few
+    partitions still feeds every core, without a shuffle; ``max_offsets_per_trigger`` bounds a
+    micro-batch. Other reader options pass through ``options``.
+    """
 
     brokers: str
+    min_partitions: int | None = None
+    max_offsets_per_trigger: int | None = None
     options: tuple[tuple[str, str], ...] = ()
 
     def _reader(self, reader, topics):
         reader = (reader.format("kafka").option("kafka.bootstrap.servers", self.brokers)
-                  .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
+                  .option("subscribe", ",".join(dict.fromkeys(topics))).option("startingOffsets", "earliest"))
+        if self.min_partitions:
+            reader = reader.option("minPartitions", self.min_partitions)
+        if self.max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", self.max_offsets_per_trigger)
         for key, value in self.options:
             reader = reader.option(key, value)
         return reader
