@@ -11,6 +11,7 @@ from postpulse.operators.aggregates import sentiment_totals
 from postpulse.operators.ordering import top_in_groups
 from postpulse.plans.common import current_posts, load_lexicon
 from postpulse.plans.posts import keyword_matches
+from postpulse.session import new_work_dir
 from postpulse.sources import tables
 
 # Posts kept per label by the top-posts report.
@@ -59,9 +60,21 @@ def labelled_stored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.withColumn("sentiment", sent.text_label("title", lex))
 
 
-def stored_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per label of the stored titles: rows and their total ups, downs and comments."""
-    return sentiment_totals(labelled_stored_posts(spark, tables_dir))
+def stored_sentiment_report(spark: SparkSession, tables_dir: str, listing_dir: str | None = None,
+                            display: bool = True) -> DataFrame:
+    """Per label of the stored titles: rows and their total ups, downs and comments.
+
+    Every stored row's ``local_id`` and label are written to ``listing_dir`` (by default a new
+    folder in the work folder); the totals are computed from that listing, so each title is
+    scored once, and shown on the console when ``display``.
+    """
+    out = listing_dir or new_work_dir(spark, "stored-labels")
+    labelled = labelled_stored_posts(spark, tables_dir).select("local_id", "sentiment", "ups", "downs", "num_comments")
+    labelled.write.mode("errorifexists").parquet(out)
+    totals = sentiment_totals(spark.read.parquet(out))
+    if display:
+        totals.show(truncate=False)
+    return totals
 
 
 def stored_sentiment_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,10 +20,18 @@ def post_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.stored_posts(spark, tables_dir).agg(F.count(F.lit(1)).alias("post_count"))
 
 
-def stored_posts_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored row's local id, post id, title, body and community, unchanged."""
+def stored_posts_view(spark: SparkSession, tables_dir: str, display: bool = False) -> DataFrame:
+    """Every stored row's local id, post id, title, body and community, unchanged.
+
+    With ``display``, prints the number of stored rows (0 when empty) and the first rows under
+    their column names.
+    """
     stored = tables.stored_posts(spark, tables_dir)
-    return stored.select("local_id", "reddit_id", "title", "selftext", "subreddit")
+    rows = stored.select("local_id", "reddit_id", "title", "selftext", "subreddit")
+    if display:
+        print(f"stored posts: {stored.count()}")
+        rows.show(truncate=False)
+    return rows
 
 
 def duplicate_post_report(spark: SparkSession, tables_dir: str) -> DataFrame:

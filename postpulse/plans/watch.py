@@ -8,6 +8,8 @@ followed by every config.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from postpulse.session import new_work_dir
 from postpulse.sources import tables
 from postpulse.sources.topics import FileTopics, publish
 
+log = logging.getLogger(__name__)
+
 # Posts per community when a config sets no limit.
 DEFAULT_ROW_LIMIT = 100
 
@@ -95,6 +99,7 @@ def watch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Configs with an unknown sort or an invalid keyword pattern are skipped (see
     ``watch_config_check`` for the reasons).
     """
+    report_skipped(spark, tables_dir)
     lex = load_lexicon(spark, tables_dir)
     listed = config_listings(spark, tables_dir, ["title", "num_comments"]).where("pattern_ok")
     matched = listed.where(F.col("title").isNotNull() &
@@ -121,12 +126,24 @@ def skipped_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("config_id", "sort", "pattern", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def report_skipped(spark: SparkSession, tables_dir: str, unknown_sort_only: bool = False) -> list:
+    """Log the configs a job skips and why; the config table is small (one row per user request)."""
+    skipped = skipped_configs(spark, tables_dir)
+    if unknown_sort_only:
+        skipped = skipped.where(F.col("reason") == "unknown sort")
+    rows = skipped.collect()
+    for row in rows:
+        log.warning("skipping watch config %s: %s (sort=%r, pattern=%r)", row.config_id, row.reason, row.sort, row.pattern)
+    return rows
+
+
 def community_listing_publish(spark: SparkSession, tables_dir: str, sink=None) -> DataFrame:
     """Publish each config's ranked, limited posts to the topic named after their community.
 
     ``sink`` is a ``FileTopics`` or ``KafkaTopics``; by default a new topic folder in the work
     folder. Returns the published messages with their config and rank.
     """
+    report_skipped(spark, tables_dir, unknown_sort_only=True)
     messages = listing_messages(spark, tables_dir)
     sink = sink or FileTopics(new_work_dir(spark, "listing-topics"))
     publish(messages.select("topic", "value", "config_id", "rank"), sink)
