@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.functions import payload as pl
 from postpulse.functions.keywords import DEFAULT_KEYWORDS
 from postpulse.session import new_work_dir
 from postpulse.sources import batches
-from postpulse.sources.topics import FILTERED_TOPIC, read_topics, table_topics
+from postpulse.sources.topics import read_topics, table_topics
 from postpulse.plans.common import load_lexicon
 from postpulse.streaming import analysis
 from postpulse.streaming.relay import read_relayed, start_relay
-from postpulse.streaming.runner import run, snapshot_writer
-from postpulse.streaming.snapshot import SNAPSHOT, read_snapshot, start_snapshot_stream
+from postpulse.streaming.runner import run
+from postpulse.streaming.snapshot import read_snapshot, start_snapshot_stream
 from postpulse.schemas import ENVELOPE
-from pyspark.sql import types as T
 
 TOTALS = T.StructType([
     T.StructField("sentiment", T.StringType()), T.StructField("sentiment_count", T.LongType()),

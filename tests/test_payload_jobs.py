@@ -7,11 +7,9 @@ import re
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 import brute_force as bf
 from conftest import tables_dir
-from postpulse.functions import payload as pl
 from postpulse.plans import payloads, posts, watch
 
 

@@ -7,7 +7,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import normalized_rows, tables_dir
-from postpulse.operators.aggregates import sentiment_totals
 from postpulse.plans import sentiment as sentiment_jobs
 from postpulse.plans.common import load_lexicon
 from postpulse.sources import tables
