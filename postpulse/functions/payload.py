@@ -77,11 +77,26 @@ def int_field(obj: Column, key: str) -> Column:
     return F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(obj, _path(key), "int"))
 
 
-def raw_field_text(obj: Column, key: str) -> Column:
-    """The value's JSON text with strings unquoted; NULL when missing or JSON null."""
+def raw_number_text(text: Column, key: str) -> Column:
+    """The literal JSON text of a number stored under ``key``, e.g. ``1774284391.0``, as written."""
+    number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    return F.nullif(F.regexp_extract(text, f'"{key}"\\s*:\\s*{number}', 1), F.lit(""))
+
+
+def raw_field_text(obj: Column, key: str, text: Column | None = None) -> Column:
+    """The value's JSON text with strings unquoted; NULL when missing or JSON null.
+
+    A number keeps its literal text from the payload ``text`` when given (``1774284391.0`` stays
+    as written), provided the literal has the parsed value; otherwise its canonical JSON text.
+    """
     kind = field_type(obj, key)
+    canonical = F.to_json(F.variant_get(obj, _path(key), "variant"))
+    if text is not None:
+        literal = raw_number_text(text, key)
+        same = literal.try_cast("double") == F.try_variant_get(obj, _path(key), "double")
+        canonical = F.when(kind.rlike(_NUMBER_TYPE) & same, literal).otherwise(canonical)
     return (F.when(kind == "STRING", F.variant_get(obj, _path(key), "string"))
-            .when(kind != "VOID", F.to_json(F.variant_get(obj, _path(key), "variant"))))
+            .when(kind != "VOID", canonical))
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
@@ -164,14 +179,14 @@ def store_key_check(obj: Column) -> tuple[Column, Column]:
     return accepted, reason
 
 
-def analysis_columns(obj) -> list:
+def analysis_columns(obj, text: Column | None = None) -> list:
     """The analysis record of a filtered-topic payload: post id and creation text with fallbacks."""
     return [
         F.coalesce(string_field(obj, "reddit_id"), string_field(obj, "id")).alias("reddit_id"),
         string_field(obj, "title").alias("title"),
         string_field(obj, "selftext").alias("selftext"),
         string_field(obj, "subreddit").alias("subreddit"),
-        F.coalesce(raw_field_text(obj, "created"), raw_field_text(obj, "created_utc")).alias("created"),
+        F.coalesce(raw_field_text(obj, "created", text), raw_field_text(obj, "created_utc", text)).alias("created"),
         int_field(obj, "num_comments").alias("num_comments"),
         int_field(obj, "ups").alias("ups"),
         int_field(obj, "downs").alias("downs"),

@@ -36,14 +36,16 @@ def post_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filtered-topic messages decoded into the analysis record, with their message time."""
     parsed = _parsed(spark, tables_dir).where(F.col("topic") == FILTERED_TOPIC)
-    return parsed.select("partition", "offset", "timestamp", *pl.analysis_columns(F.col("obj")))
+    text = pl.payload_text(F.col("value"))
+    return parsed.select("partition", "offset", "timestamp", *pl.analysis_columns(F.col("obj"), text))
 
 
 def created_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payload's creation time as raw JSON text and as an instant (epoch seconds or ISO-8601)."""
     parsed = _parsed(spark, tables_dir)
     obj = F.col("obj")
-    return parsed.select(*COORDS, pl.raw_field_text(obj, "created_utc").alias("raw_created"),
+    text = pl.payload_text(F.col("value"))
+    return parsed.select(*COORDS, pl.raw_field_text(obj, "created_utc", text).alias("raw_created"),
                          pl.time_field(obj, "created_utc").alias("created_utc"))
 
 

@@ -33,11 +33,7 @@ def test_created_time_normalize(spark, folder):
         row = got[(topic, part, off)]
         expected = bf.time_value(obj, "created_utc")
         assert row.created_utc == (None if expected is None else expected.replace(tzinfo=None))
-        raw = raw_text(obj, "created_utc")
-        if isinstance(obj and obj.get("created_utc"), float):
-            assert float(row.raw_created) == obj["created_utc"]
-        else:
-            assert row.raw_created == raw
+        assert row.raw_created == raw_text(obj, "created_utc")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -57,11 +53,7 @@ def test_analysis_and_store_projections(spark, folder):
             a = analysis[(part, off)]
             assert a.reddit_id == (bf.string_value(obj, "reddit_id") or bf.string_value(obj, "id"))
             assert a.title == bf.string_value(obj, "title")
-            created = raw_text(obj, "created") or raw_text(obj, "created_utc")
-            if isinstance(obj and (obj.get("created") or obj.get("created_utc")), float):
-                assert float(a.created) == float(created)
-            else:
-                assert a.created == created
+            assert a.created == (raw_text(obj, "created") or raw_text(obj, "created_utc"))
     assert filtered == len(analysis)
 
 
