@@ -64,11 +64,25 @@ def has_key(obj: Column, key: str) -> Column:
     return F.variant_get(obj, _path(key), "variant").isNotNull()
 
 
-def string_field(obj: Column, key: str) -> Column:
-    """A JSON string as is, a number or boolean as its JSON text; objects, arrays and null give NULL."""
+def raw_number_text(text: Column, key: str) -> Column:
+    """The literal JSON text of a number stored under ``key``, e.g. ``1774284391.0``, as written."""
+    number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    return F.nullif(F.regexp_extract(text, f'"{key}"\\s*:\\s*{number}', 1), F.lit(""))
+
+
+def string_field(obj: Column, key: str, text: Column | None = None) -> Column:
+    """A JSON string as is, a number or boolean as its JSON text; objects, arrays and null give NULL.
+
+    With the payload ``text``, a number keeps its literal text as written (see ``raw_field_text``).
+    """
     kind = field_type(obj, key)
     nested = F.startswith(kind, F.lit("OBJECT")) | F.startswith(kind, F.lit("ARRAY"))
-    return F.when(~nested, F.variant_get(obj, _path(key), "string"))
+    value = F.variant_get(obj, _path(key), "string")
+    if text is not None:
+        literal = raw_number_text(text, key)
+        same = literal.try_cast("double") == F.try_variant_get(obj, _path(key), "double")
+        value = F.when(kind.rlike(_NUMBER_TYPE) & same, literal).otherwise(value)
+    return F.when(~nested, value)
 
 
 def int_field(obj: Column, key: str) -> Column:
@@ -77,12 +91,6 @@ def int_field(obj: Column, key: str) -> Column:
     return F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(obj, _path(key), "int"))
 
 
-def raw_number_text(text: Column, key: str) -> Column:
-    """The literal JSON text of a number stored under ``key``, e.g. ``1774284391.0``, as written."""
-    number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-    return F.nullif(F.regexp_extract(text, f'"{key}"\\s*:\\s*{number}', 1), F.lit(""))
-
-
 def raw_field_text(obj: Column, key: str, text: Column | None = None) -> Column:
     """The value's JSON text with strings unquoted; NULL when missing or JSON null.
 
@@ -135,7 +143,7 @@ def time_field(obj: Column, key: str) -> Column:
     return F.when(kind.rlike(_NUMBER_TYPE), from_number).when(kind == "STRING", from_text)
 
 
-def post_columns(obj: Column, with_subreddit: bool = True) -> list[Column]:
+def post_columns(obj: Column, with_subreddit: bool = True, text: Column | None = None) -> list[Column]:
     """The typed post record read from a parsed payload, in producer key order."""
     cols = []
     keys = POST_KEYS + (("subreddit",) if with_subreddit else ())
@@ -145,7 +153,7 @@ def post_columns(obj: Column, with_subreddit: bool = True) -> list[Column]:
         elif key == "created_utc":
             cols.append(time_field(obj, key).alias(key))
         else:
-            cols.append(string_field(obj, key).alias(key))
+            cols.append(string_field(obj, key, text).alias(key))
     return cols
 
 
@@ -155,8 +163,9 @@ def decode_posts(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partiti
 
     ``keep`` lists the envelope columns carried through unchanged.
     """
-    parsed = messages.select(*keep, parse_payload(F.col(value)).alias("_payload"))
-    return parsed.select(*keep, *post_columns(F.col("_payload")))
+    parsed = messages.select(*keep, payload_text(F.col(value)).alias("_text"),
+                             parse_payload(F.col(value)).alias("_payload"))
+    return parsed.select(*keep, *post_columns(F.col("_payload"), text=F.col("_text")))
 
 
 def title_or_blank(obj: Column) -> Column:
