@@ -135,3 +135,14 @@ def test_relayed_json_round_trips(spark):
     cols = ["topic", "partition", "offset", *pl.POST_KEYS]
     original = {tuple(r) for r in parsed.select(*cols).collect()}
     assert original == {tuple(r) for r in again.select(*cols).collect()}
+
+
+def test_numbers_keep_their_literal_text(spark):
+    texts = ['{"title": 7.0, "created_utc": 1774284391.0}', '{"title": 12, "created_utc": "1774284391.0"}',
+             '{"nested": {"created_utc": 5}, "created_utc": 6.5}']
+    df = spark.createDataFrame([(t.encode(),) for t in texts], "value binary")
+    text = pl.payload_text(F.col("value"))
+    obj = pl.parse_payload(F.col("value"))
+    rows = df.select(pl.string_field(obj, "title", text).alias("title"),
+                     pl.raw_field_text(obj, "created_utc", text).alias("raw")).collect()
+    assert [(r.title, r.raw) for r in rows] == [("7.0", "1774284391.0"), ("12", "1774284391.0"), (None, "6.5")]
