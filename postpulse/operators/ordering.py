@@ -12,6 +12,10 @@ folder before the counts are taken: both uses then read the same partitions (two
 range shuffles could sample different boundaries), and a lost executor is recovered from the
 checkpoint rather than by recomputing the shuffle. Pass only the columns the caller needs.
 
+``number_in_groups`` picks the cheapest exact plan: a partial group limit for small N, a plain
+window when a count of the largest group (a partial aggregate, one row per group) shows that
+every group fits one task, and the range-partitioned sequence otherwise.
+
 ``top_in_groups`` covers the common "first N per group" case: for N up to Spark's window group
 limit threshold, Spark keeps only the first N rows per group in each map task before the
 shuffle, which bounds the data any group sends.
@@ -28,6 +32,8 @@ from postpulse.session import work_root
 
 # Largest N for which Spark applies its partial window group limit by default.
 GROUP_LIMIT_THRESHOLD = 1000
+# Largest group a single task sorts and numbers with a plain window.
+MAX_ROWS_PER_TASK = 5_000_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -70,12 +76,21 @@ def top_in_groups(df: DataFrame, groups: list[str], order: list[Column], n: int,
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= n)
 
 
+def largest_group(df: DataFrame, groups: list[str]) -> int:
+    """Rows in the largest group (0 for no rows); one partial aggregate over the group keys."""
+    biggest = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(biggest or 0)
+
+
 def number_in_groups(df: DataFrame, groups: list[str], order: list[Column], limit: int | None = None,
-                     out: str = "rank") -> DataFrame:
+                     out: str = "rank", max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Row numbers within groups, keeping rows numbered up to ``limit`` (all rows when None or <= 0)."""
     if limit is not None and 0 < limit <= GROUP_LIMIT_THRESHOLD:
         return top_in_groups(df, groups, order, limit, out)
-    numbered = sequence_in_groups(df, groups, order, out)
+    if groups and largest_group(df, groups) <= max_rows_per_task:
+        numbered = df.withColumn(out, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    else:
+        numbered = sequence_in_groups(df, groups, order, out)
     if limit is not None and limit > 0:
         numbered = numbered.where(F.col(out) <= limit)
     return numbered

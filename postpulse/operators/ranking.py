@@ -81,8 +81,8 @@ def listing_order() -> list[Column]:
 
 
 def rank_posts(posts: DataFrame, sort: str, limit: int | None = None,
-               groups: tuple[str, ...] = ("subreddit",), as_of=None) -> DataFrame:
+               groups: tuple[str, ...] = ("subreddit",), as_of=None, **numbering) -> DataFrame:
     """Posts with ``sort_key`` and ``rank`` within each group, keeping ranks up to ``limit``
     (every post when ``limit`` is None or <= 0)."""
     keyed = with_sort_key(posts, sort, as_of)
-    return number_in_groups(keyed, list(groups), listing_order(), limit, "rank")
+    return number_in_groups(keyed, list(groups), listing_order(), limit, "rank", **numbering)

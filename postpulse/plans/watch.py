@@ -2,8 +2,8 @@
 
 Configs are few and posts many, so each config's communities are exploded and joined to the
 current posts; a post of a community that several configs follow appears once per config.
-Ranking per (config, community) uses the skew-safe sequence, since one popular community may be
-followed by every config.
+Ranking per (config, community) switches to the skew-safe sequence when one popular community,
+possibly followed by every config, is too large for one task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from postpulse.functions.payload import post_to_json
 from postpulse.functions.text import author_name
 from postpulse.operators import ranking as rk
 from postpulse.operators.aggregates import sentiment_totals
-from postpulse.operators.ordering import sequence_in_groups
+from postpulse.operators.ordering import number_in_groups
 from postpulse.plans.common import current_posts, load_lexicon
 from postpulse.session import new_work_dir
 from postpulse.sources import tables
@@ -88,7 +88,7 @@ def config_listings(spark: SparkSession, tables_dir: str, post_columns: list[str
     in_window = (F.col("sort") != "rising") | (
         (F.col("created_utc") >= as_of - rk.RISING_WINDOW_SECONDS) & (F.col("created_utc") <= as_of))
     keyed = joined.where(in_window).withColumn("sort_key", sort_key_of(F.col("sort"), as_of))
-    ranked = sequence_in_groups(keyed, ["config_id", "subreddit"], rk.listing_order(), "rank")
+    ranked = number_in_groups(keyed, ["config_id", "subreddit"], rk.listing_order(), None, "rank")
     limit = F.col("effective_limit")
     return ranked.where(limit.isNull() | (F.col("rank") <= limit))
 

@@ -42,14 +42,17 @@ def test_sequence_without_groups_is_a_global_order(spark):
     assert sorted(r.n for r in got.collect()) == list(range(1, 501))
 
 
-def test_top_and_limits(spark):
+@pytest.mark.parametrize("max_rows_per_task", [10, 10_000_000])
+def test_top_and_limits(spark, max_rows_per_task):
     df = spark.createDataFrame(skewed_rows(), "g string, id string, k int, nullable_group string")
     order = [F.col("k").desc(), F.col("id").asc()]
     full = sequence_in_groups(df, ["g"], order, "rank")
     assert sorted(top_in_groups(df, ["g"], order, 5).collect()) == sorted(full.where("rank <= 5").collect())
-    assert sorted(number_in_groups(df, ["g"], order, 2000).collect()) == sorted(full.where("rank <= 2000").collect())
+    got = number_in_groups(df, ["g"], order, 2000, max_rows_per_task=max_rows_per_task)
+    assert sorted(got.collect()) == sorted(full.where("rank <= 2000").collect())
     for no_limit in (0, -1, None):
-        assert number_in_groups(df, ["g"], order, no_limit).count() == df.count()
+        got = number_in_groups(df, ["g"], order, no_limit, max_rows_per_task=max_rows_per_task)
+        assert sorted(got.collect()) == sorted(full.collect())
 
 
 def test_ties_break_by_id_bytes(spark):
