@@ -49,7 +49,7 @@ def publish_by_community(spark: SparkSession, tables_dir: str, sink=None) -> Dat
     sink = sink or FileTopics(new_work_dir(spark, "community-topics"))
     publish(messages, sink)
     if isinstance(sink, FileTopics):
-        return spark.read.parquet(sink.path).select("topic", "value")
+        return spark.read.parquet(sink.path).select("topic", F.col("value").cast("string").alias("value"))
     return messages
 
 

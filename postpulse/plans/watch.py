@@ -148,5 +148,6 @@ def community_listing_publish(spark: SparkSession, tables_dir: str, sink=None) -
     sink = sink or FileTopics(new_work_dir(spark, "listing-topics"))
     publish(messages.select("topic", "value", "config_id", "rank"), sink)
     if isinstance(sink, FileTopics):
-        return spark.read.parquet(sink.path).select("config_id", "topic", "rank", "value")
+        published = spark.read.parquet(sink.path)
+        return published.select("config_id", "topic", "rank", F.col("value").cast("string").alias("value"))
     return messages

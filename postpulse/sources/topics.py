@@ -105,9 +105,18 @@ def table_topics(tables_dir: str) -> FileTopics:
 
 
 def publish(rows: DataFrame, sink) -> None:
-    """Append ``topic, value`` rows (plus any envelope columns) to their topics, as a batch."""
+    """Append ``topic, value`` rows (plus any other columns) to their topics, as a batch.
+
+    Kafka assigns partitions, offsets and times itself. A file topic gets an envelope from the
+    write: partition 0, an offset unique within the write, and the write's time; extra columns
+    are kept beside the envelope.
+    """
     if isinstance(sink, KafkaTopics):
         (rows.select("topic", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", sink.brokers).save())
         return
-    rows.write.mode("append").partitionBy("topic").parquet(sink.path)
+    extra = [c for c in rows.columns if c not in ENVELOPE_COLUMNS]
+    envelope = rows.select(
+        "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.col("value").cast("binary").alias("value"), *extra)
+    envelope.write.mode("append").partitionBy("topic").parquet(sink.path)
