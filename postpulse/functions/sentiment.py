@@ -77,10 +77,17 @@ class Lexicon:
     """Sentiment words with valences, plus boosters, dampeners and negators.
 
     Lookups compare the lower-cased token with the entry exactly, so entries that are not
-    lower-case can never match.
+    lower-case can never match. A lexicon within ``MAX_LEXICON_ENTRIES`` is held as ``entries``
+    and travels inside the plan; a larger one stays a DataFrame (``table``) and is joined to
+    the tokens instead (see ``score_rows``).
     """
 
-    entries: tuple[tuple[str, int, float | None], ...]
+    entries: tuple[tuple[str, int, float | None], ...] | None
+    table: DataFrame | None = None
+
+    @property
+    def is_literal(self) -> bool:
+        return self.entries is not None
 
     @classmethod
     def from_rows(cls, rows) -> "Lexicon":
@@ -95,14 +102,27 @@ class Lexicon:
 
     @classmethod
     def from_dataframe(cls, table: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> "Lexicon":
-        """Read a ``word, kind, valence`` table, refusing one larger than ``max_entries``."""
+        """Read a ``word, kind, valence`` table: as a literal up to ``max_entries`` rows, else kept as
+        a normalised table (``word, k, v``: kind code and valence) for the join path."""
         rows = table.select("word", "kind", "valence").limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise ValueError(f"lexicon has more than {max_entries} entries; "
-                             "raise max_entries only if every task can hold it")
-        return cls.from_rows((r["word"], r["kind"], r["valence"]) for r in rows)
+        if len(rows) <= max_entries:
+            return cls.from_rows((r["word"], r["kind"], r["valence"]) for r in rows)
+        code = F.element_at(F.create_map(*[x for k, v in KIND_CODES.items() for x in (F.lit(k), F.lit(v))]),
+                            F.col("kind"))
+        normalised = (table.where(F.col("word").isNotNull() & code.isNotNull())
+                      .select("word", code.alias("k"),
+                              F.when(code == 0, F.col("valence").cast("double")).alias("v"))
+                      .dropDuplicates(["word"]))
+        return cls(None, normalised)
+
+    def literal_only(self) -> "Lexicon":
+        if not self.is_literal:
+            raise ValueError("this lexicon is too large to travel inside a plan; "
+                             "use score_rows or label_rows, which join it to the tokens")
+        return self
 
     def bucket_count(self) -> int:
+        self.literal_only()
         n = 1
         while n * 2 <= max(1, len(self.entries) // 2):
             n *= 2
@@ -160,20 +180,26 @@ def _sum_sql() -> str:
     return f"element_at(transform(array({facts}), m -> {total}), 1)"
 
 
-def score_sql(text: str, lexicon: Lexicon) -> str:
-    """SQL expression of the score in [-1, 1] of the SQL expression ``text``."""
+def score_from_tokens_sql(text: str, annotated: str) -> str:
+    """SQL expression of the score of ``text`` given its annotated token array ``annotated``
+    (elements with fields ``t, l, e struct<k, v>, caps`` in token order)."""
     bangs = f"least(length({text}) - length(replace({text}, '!', '')), {MAX_EXCLAMATIONS})"
     questions = f"(length({text}) - length(replace({text}, '?', '')))"
     emphasis = (f"({bangs} * {_double(EXCLAMATION_INCREMENT)} + CASE WHEN {questions} > 3 THEN "
                 f"{_double(MANY_QUESTIONS_INCREMENT)} WHEN {questions} > 1 THEN {questions} * "
                 f"{_double(QUESTION_INCREMENT)} ELSE 0D END)")
-    total = f"element_at(transform(array({_annotated_sql(text, lexicon)}), a -> {_sum_sql()}), 1)"
+    total = f"element_at(transform(array({annotated}), a -> {_sum_sql()}), 1)"
     pushed = f"CASE WHEN s > 0 THEN s + {emphasis} WHEN s < 0 THEN s - {emphasis} ELSE 0D END"
     normalized = f"round(z / sqrt(z * z + {NORMALIZATION_ALPHA}), 4)"
     final = f"element_at(transform(array({pushed}), z -> {normalized}), 1)"
     return f"CASE WHEN {text} IS NULL THEN CAST(NULL AS DOUBLE) ELSE element_at(transform(array({total}), s -> {final}), 1) END"
 
 
+def score_sql(text: str, lexicon: Lexicon) -> str:
+    """SQL expression of the score in [-1, 1] of the SQL expression ``text``."""
+    return score_from_tokens_sql(text, _annotated_sql(text, lexicon.literal_only()))
+
+
 def label_sql(score: str) -> str:
     """SQL expression of the label of the SQL expression ``score``."""
     return (f"CASE WHEN {score} > {_double(GOOD_ABOVE)} THEN 'good' WHEN {score} < {_double(BAD_BELOW)} "
@@ -206,11 +232,49 @@ def text_label(column: str, lexicon: Lexicon) -> Column:
     return F.expr(text_label_sql(_quoted(column), lexicon))
 
 
-def with_sentiment(df: DataFrame, column: str, lexicon: Lexicon,
-                   score_col: str = "score", label_col: str = "sentiment") -> DataFrame:
+def score_rows(df: DataFrame, column: str, lexicon: Lexicon, key: list[str] | None = None,
+               score_col: str = "score") -> DataFrame:
+    """Add the score of ``column``.
+
+    With a literal lexicon this is a narrow projection. With a table lexicon (beyond the size
+    bound) the tokens are exploded with their positions, joined to the lexicon (adaptive
+    execution picks broadcast or a shuffle join, and splits skewed tokens), regrouped per row by
+    ``key`` (columns that identify a row), and scored by the same rules.
+    """
+    if lexicon.is_literal:
+        return df.withColumn(score_col, sentiment_score(column, lexicon))
+    if not key:
+        raise ValueError("scoring with a table lexicon needs key columns that identify each row")
+    tokens = F.expr(_tokens_sql(_quoted(column)))
+    exploded = df.select(*key, F.posexplode(tokens).alias("_pos", "_t")).withColumn("_l", F.lower("_t"))
+    entries = lexicon.table.select(F.col("word").alias("_l"), "k", "v")
+    annotated = exploded.join(entries, "_l", "left").select(
+        *key, F.struct(F.col("_pos").alias("pos"), F.col("_t").alias("t"), F.col("_l").alias("l"),
+                       F.when(F.col("k").isNotNull(), F.struct("k", "v")).alias("e"),
+                       ((F.upper("_t") == F.col("_t")) & (F.col("_l") != F.col("_t"))).alias("caps")).alias("_tok"))
+    per_row = annotated.groupBy(*key).agg(F.array_sort(F.collect_list("_tok")).alias("_tokens"))
+    empty = F.array().cast(per_row.schema["_tokens"].dataType)
+    joined = df.join(per_row, key, "left")
+    scored = joined.withColumn("_tokens", F.coalesce(F.col("_tokens"), empty)).withColumn(
+        score_col, F.expr(score_from_tokens_sql(_quoted(column), "`_tokens`")))
+    return scored.drop("_tokens")
+
+
+def label_rows(df: DataFrame, column: str, lexicon: Lexicon, key: list[str] | None = None,
+               label_col: str = "sentiment", score_col: str | None = None) -> DataFrame:
+    """Add the label of ``column`` (and its score when ``score_col`` is given)."""
+    if lexicon.is_literal and score_col is None:
+        return df.withColumn(label_col, text_label(column, lexicon))
+    name = score_col or "_score"
+    scored = score_rows(df, column, lexicon, key, name)
+    labelled = scored.withColumn(label_col, sentiment_label(F.col(name)))
+    return labelled if score_col else labelled.drop(name)
+
+
+def with_sentiment(df: DataFrame, column: str, lexicon: Lexicon, score_col: str = "score",
+                   label_col: str = "sentiment", key: list[str] | None = None) -> DataFrame:
     """Add the score and label of ``column``; the label reuses the computed score."""
-    scored = df.withColumn(score_col, sentiment_score(column, lexicon))
-    return scored.withColumn(label_col, sentiment_label(F.col(score_col)))
+    return label_rows(df, column, lexicon, key, label_col, score_col)
 
 
 def register_label_function(spark: SparkSession, lexicon: Lexicon,

@@ -52,7 +52,7 @@ def comment_sentiment_by_post(spark: SparkSession, tables_dir: str) -> DataFrame
     lex = load_lexicon(spark, tables_dir)
     comments = (drop_stubs(tables.post_comments(spark, tables_dir)).dropDuplicates(["id"])
                 .where(F.col("body").isNotNull() & (F.col("body") != "")))
-    labelled = comments.select("post_id", sent.text_label("body", lex).alias("label"))
+    labelled = sent.label_rows(comments.select("id", "post_id", "body"), "body", lex, ["id"], "label")
     return labelled.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("label") == "good").alias("good"),

@@ -21,22 +21,22 @@ TOP_POSTS_PER_LABEL = 10
 def sentiment_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score in [-1, 1] of every stored title."""
     lex = load_lexicon(spark, tables_dir)
-    stored = tables.stored_posts(spark, tables_dir)
-    return stored.select("local_id", sent.sentiment_score("title", lex).alias("score"))
+    stored = tables.stored_posts(spark, tables_dir).select("local_id", "title")
+    return sent.score_rows(stored, "title", lex, ["local_id"]).select("local_id", "score")
 
 
 def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and good / bad / neutral label of every current post's title."""
     lex = load_lexicon(spark, tables_dir)
     posts = current_posts(spark, tables_dir).select("id", "title")
-    return sent.with_sentiment(posts, "title", lex).select("id", "score", "sentiment")
+    return sent.with_sentiment(posts, "title", lex, key=["id"]).select("id", "score", "sentiment")
 
 
 def stored_post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label of every stored row's title, with its local id."""
     lex = load_lexicon(spark, tables_dir)
-    stored = tables.stored_posts(spark, tables_dir)
-    return stored.select("local_id", sent.text_label("title", lex).alias("sentiment"))
+    stored = tables.stored_posts(spark, tables_dir).select("local_id", "title")
+    return sent.label_rows(stored, "title", lex, ["local_id"]).select("local_id", "sentiment")
 
 
 def sentiment_sql_function(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,13 +51,13 @@ def selftext_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and label of every current post's whole body."""
     lex = load_lexicon(spark, tables_dir)
     posts = current_posts(spark, tables_dir).select("id", "selftext")
-    return sent.with_sentiment(posts, "selftext", lex).select("id", "score", "sentiment")
+    return sent.with_sentiment(posts, "selftext", lex, key=["id"]).select("id", "score", "sentiment")
 
 
 def labelled_stored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lex = load_lexicon(spark, tables_dir)
     stored = tables.stored_posts(spark, tables_dir)
-    return stored.withColumn("sentiment", sent.text_label("title", lex))
+    return sent.label_rows(stored, "title", lex, ["local_id"])
 
 
 def stored_sentiment_report(spark: SparkSession, tables_dir: str, listing_dir: str | None = None,
@@ -86,7 +86,7 @@ def labelled_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current posts with a title, labelled by it."""
     lex = load_lexicon(spark, tables_dir)
     posts = current_posts(spark, tables_dir).where(F.col("title").isNotNull())
-    return posts.withColumn("sentiment", sent.text_label("title", lex))
+    return sent.label_rows(posts, "title", lex, ["id"])
 
 
 def community_sentiment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,10 +101,9 @@ def keyword_sentiment_totals(spark: SparkSession, tables_dir: str, keywords=DEFA
     """
     lex = load_lexicon(spark, tables_dir)
     posts = current_posts(spark, tables_dir).select("id", "title", "ups", "downs", "num_comments")
-    # A label is NULL exactly when the title is; filtering the title keeps the scorer out of the filter.
-    matched = keyword_matches(posts.where(F.col("title").isNotNull()), keywords, spark)
-    labelled = matched.withColumn("sentiment", sent.text_label("title", lex))
-    return sentiment_totals(labelled, ("keyword",))
+    # A label is NULL exactly when the title is; each post is scored once, before the keyword fan-out.
+    labelled = sent.label_rows(posts.where(F.col("title").isNotNull()), "title", lex, ["id"])
+    return sentiment_totals(keyword_matches(labelled, keywords, spark), ("keyword",))
 
 
 def hourly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,15 +75,22 @@ def sort_key_of(sort: Column, as_of: Column) -> Column:
             .when(sort == "rising", rk.rising_key(score, created, as_of)))
 
 
-def config_listings(spark: SparkSession, tables_dir: str, post_columns: list[str]) -> DataFrame:
+def config_listings(spark: SparkSession, tables_dir: str, post_columns: list[str],
+                    lexicon=None) -> DataFrame:
     """For each config with a known sort: its communities' current posts ranked by its sort and
-    cut to its limit, with ``config_id, pattern, pattern_ok, rank`` and ``post_columns``."""
+    cut to its limit, with ``config_id, pattern, pattern_ok, rank`` and ``post_columns``. With a
+    ``lexicon``, posts carry the ``sentiment`` of their title, scored once per post before the
+    posts are copied to each config that follows their community."""
     configs = checked_configs(tables.watch_configs(spark, tables_dir)).where("sort_ok")
     follows = configs.select("config_id", "sort", "effective_limit", "pattern", "pattern_ok",
                              F.explode(F.array_distinct("communities")).alias("subreddit"))
     needed = list(dict.fromkeys(["id", "subreddit", "score", "ups", "downs", "created_utc", *post_columns]))
+    needed = [c for c in needed if c != "sentiment"]
     posts = current_posts(spark, tables_dir).select(*needed)
     as_of = rk.latest_created(posts)
+    if lexicon is not None:
+        followed = follows.select("subreddit").distinct()
+        posts = sent.label_rows(posts.join(followed, "subreddit", "left_semi"), "title", lexicon, ["id"])
     joined = follows.join(posts, "subreddit")
     in_window = (F.col("sort") != "rising") | (
         (F.col("created_utc") >= as_of - rk.RISING_WINDOW_SECONDS) & (F.col("created_utc") <= as_of))
@@ -101,11 +108,10 @@ def watch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     report_skipped(spark, tables_dir)
     lex = load_lexicon(spark, tables_dir)
-    listed = config_listings(spark, tables_dir, ["title", "num_comments"]).where("pattern_ok")
+    listed = config_listings(spark, tables_dir, ["title", "num_comments", "sentiment"], lex).where("pattern_ok")
     matched = listed.where(F.col("title").isNotNull() &
                            F.when(F.col("pattern_ok"), F.rlike(F.col("title"), F.col("pattern"))))
-    labelled = matched.withColumn("sentiment", sent.text_label("title", lex))
-    return sentiment_totals(labelled, ("config_id",))
+    return sentiment_totals(matched, ("config_id",))
 
 
 def listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import payload as pl
-from postpulse.functions.sentiment import Lexicon, text_label
+from postpulse.functions.sentiment import Lexicon, label_rows, text_label
 from postpulse.operators.aggregates import sentiment_totals
 from postpulse.schemas import STORED
 from postpulse.sources import batches
@@ -79,7 +79,7 @@ def drain_batch(store: PostStore, rows: DataFrame, lexicon: Lexicon, batch_id) -
     """One drain cycle over the rows a micro-batch brought: save totals and id range, then retire."""
     upto = store.retired_upto()
     live = rows if upto is None else rows.where(F.col("local_id") > F.lit(upto))
-    totals = cycle_totals(live.withColumn("sentiment", text_label("title", lexicon)))
+    totals = cycle_totals(label_rows(live, "title", lexicon, ["local_id"]))
     if totals.isEmpty():
         return
     path = batches.write_batch(totals, store.cycles_dir, batch_id + 1)

@@ -70,10 +70,14 @@ def test_sql_function_equals_column(spark, lexicon):
     assert via_sql == [label for _, _, label in PHRASES]
 
 
-def test_lexicon_size_is_bounded(spark):
+def test_lexicon_beyond_the_bound_stays_a_table(spark):
     table = spark.createDataFrame([(f"w{i}", "word", 1.0) for i in range(20)], "word string, kind string, valence double")
+    big = sent.Lexicon.from_dataframe(table, max_entries=10)
+    assert not big.is_literal and big.table.count() == 20
     with pytest.raises(ValueError):
-        sent.Lexicon.from_dataframe(table, max_entries=10)
+        sent.register_label_function(spark, big, "too_big")
+    with pytest.raises(ValueError):
+        sent.label_rows(table, "word", big)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -114,3 +118,18 @@ def test_random_texts_match_brute_force(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.s for r in df.select("i", sent.sentiment_score("t", lexicon).alias("s")).collect()}
     assert got == {i: bf.score(t, TEST_LEXICON) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_lexicon_path_equals_literal_path(spark, folder):
+    where = tables_dir(folder)
+    table = spark.read.parquet(f"{where}/lexicon.parquet")
+    literal = sent.Lexicon.from_dataframe(table)
+    joined = sent.Lexicon.from_dataframe(table, max_entries=10)
+    assert literal.is_literal and not joined.is_literal
+    stored = spark.read.parquet(f"{where}/stored_posts.parquet").select("local_id", "title")
+    a = {r.local_id: (r.score, r.sentiment) for r in sent.with_sentiment(stored, "title", literal).collect()}
+    b = {r.local_id: (r.score, r.sentiment) for r in sent.with_sentiment(stored, "title", joined, key=["local_id"]).collect()}
+    assert a == b
+    with pytest.raises(ValueError):
+        sent.sentiment_score("title", joined)
