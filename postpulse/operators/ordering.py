@@ -13,8 +13,9 @@ range shuffles could sample different boundaries), and a lost executor is recove
 checkpoint rather than by recomputing the shuffle. Pass only the columns the caller needs.
 
 ``number_in_groups`` picks the cheapest exact plan: a partial group limit for small N, a plain
-window when a count of the largest group (a partial aggregate, one row per group) shows that
-every group fits one task, and the range-partitioned sequence otherwise.
+window when the input is small by Catalyst's estimate or a count of the largest group (a partial
+aggregate, one row per group) shows that every group fits one task, and the range-partitioned
+sequence otherwise.
 
 ``top_in_groups`` covers the common "first N per group" case: for N up to Spark's window group
 limit threshold, Spark keeps only the first N rows per group in each map task before the
@@ -34,6 +35,14 @@ from postpulse.session import work_root
 GROUP_LIMIT_THRESHOLD = 1000
 # Largest group a single task sorts and numbers with a plain window.
 MAX_ROWS_PER_TASK = 5_000_000
+# Inputs estimated below this size cannot hold a group too large for one task; no count needed.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and the plan), without running a job."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -83,11 +92,12 @@ def largest_group(df: DataFrame, groups: list[str]) -> int:
 
 
 def number_in_groups(df: DataFrame, groups: list[str], order: list[Column], limit: int | None = None,
-                     out: str = "rank", max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+                     out: str = "rank", max_rows_per_task: int = MAX_ROWS_PER_TASK,
+                     small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Row numbers within groups, keeping rows numbered up to ``limit`` (all rows when None or <= 0)."""
     if limit is not None and 0 < limit <= GROUP_LIMIT_THRESHOLD:
         return top_in_groups(df, groups, order, limit, out)
-    if groups and largest_group(df, groups) <= max_rows_per_task:
+    if groups and (estimated_bytes(df) <= small_input_bytes or largest_group(df, groups) <= max_rows_per_task):
         numbered = df.withColumn(out, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     else:
         numbered = sequence_in_groups(df, groups, order, out)

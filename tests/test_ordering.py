@@ -48,10 +48,11 @@ def test_top_and_limits(spark, max_rows_per_task):
     order = [F.col("k").desc(), F.col("id").asc()]
     full = sequence_in_groups(df, ["g"], order, "rank")
     assert sorted(top_in_groups(df, ["g"], order, 5).collect()) == sorted(full.where("rank <= 5").collect())
-    got = number_in_groups(df, ["g"], order, 2000, max_rows_per_task=max_rows_per_task)
+    forced = dict(max_rows_per_task=max_rows_per_task, small_input_bytes=0)
+    got = number_in_groups(df, ["g"], order, 2000, **forced)
     assert sorted(got.collect()) == sorted(full.where("rank <= 2000").collect())
     for no_limit in (0, -1, None):
-        got = number_in_groups(df, ["g"], order, no_limit, max_rows_per_task=max_rows_per_task)
+        got = number_in_groups(df, ["g"], order, no_limit, **forced)
         assert sorted(got.collect()) == sorted(full.collect())
 
 
