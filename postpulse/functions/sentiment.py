@@ -271,6 +271,16 @@ def label_rows(df: DataFrame, column: str, lexicon: Lexicon, key: list[str] | No
     return labelled if score_col else labelled.drop(name)
 
 
+def label_texts(df: DataFrame, column: str, lexicon: Lexicon, label_col: str = "sentiment") -> DataFrame:
+    """Add the label of ``column`` when rows have no key: a table lexicon labels each distinct
+    text once and the labels are joined back on the text (NULL text keeps a NULL label)."""
+    if lexicon.is_literal:
+        return df.withColumn(label_col, text_label(column, lexicon))
+    texts = df.select(column).where(F.col(column).isNotNull()).distinct()
+    labels = label_rows(texts, column, lexicon, [column], label_col)
+    return df.join(labels, column, "left")
+
+
 def with_sentiment(df: DataFrame, column: str, lexicon: Lexicon, score_col: str = "score",
                    label_col: str = "sentiment", key: list[str] | None = None) -> DataFrame:
     """Add the score and label of ``column``; the label reuses the computed score."""

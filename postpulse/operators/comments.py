@@ -32,11 +32,11 @@ def project_comments(comments: DataFrame) -> DataFrame:
 def comment_arrays(comments: DataFrame) -> DataFrame:
     """Per post id, its distinct comments (placeholders dropped) ordered by position, then id.
 
-    Copies of a comment share its id, so one copy is kept. The list is built with a partial
+    Exact repeats of a comment row are kept once. The list is built with a partial
     aggregate on each map task and merged after the shuffle; a very long thread is one output
     row by definition, so its array is assembled in one task.
     """
-    flat = drop_stubs(comments).dropDuplicates(["id"]).select(
+    flat = drop_stubs(comments).dropDuplicates().select(
         "post_id", F.struct(F.col("position"), F.col("id").alias("order_id"), *flat_comment_columns()).alias("c"))
     grouped = flat.groupBy("post_id").agg(F.array_sort(F.collect_list("c")).alias("_sorted"))
     return grouped.select("post_id", F.transform("_sorted", lambda x: F.struct(

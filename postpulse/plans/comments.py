@@ -50,9 +50,9 @@ def comment_thread_export(spark: SparkSession, tables_dir: str, out_dir: str | N
 def comment_sentiment_by_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per post: distinct non-empty comments and how many bodies are good, bad and neutral."""
     lex = load_lexicon(spark, tables_dir)
-    comments = (drop_stubs(tables.post_comments(spark, tables_dir)).dropDuplicates(["id"])
+    comments = (drop_stubs(tables.post_comments(spark, tables_dir)).dropDuplicates()
                 .where(F.col("body").isNotNull() & (F.col("body") != "")))
-    labelled = sent.label_rows(comments.select("id", "post_id", "body"), "body", lex, ["id"], "label")
+    labelled = sent.label_texts(comments.select("post_id", "body"), "body", lex, "label")
     return labelled.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("label") == "good").alias("good"),
@@ -89,9 +89,9 @@ FROM post_comments WHERE kind IS DISTINCT FROM 'more'"""
 
 COMMENT_SENTIMENT_BY_POST_SQL = (
     """WITH comments AS (
-      SELECT * FROM post_comments WHERE kind IS DISTINCT FROM 'more' AND body IS NOT NULL AND body <> ''
-      QUALIFY row_number() OVER (PARTITION BY id) = 1
-    ), texts AS (SELECT id AS key, body AS text FROM comments),""" + _SCORES_SQL + """
+      SELECT DISTINCT * FROM post_comments WHERE kind IS DISTINCT FROM 'more' AND body IS NOT NULL AND body <> ''
+    ), keyed AS (SELECT row_number() OVER () AS key, * FROM comments),
+    texts AS (SELECT key, body AS text FROM keyed),""" + _SCORES_SQL + """
     SELECT post_id, count(*) AS comments, count(*) FILTER (WHERE sentiment = 'good') AS good,
            count(*) FILTER (WHERE sentiment = 'bad') AS bad, count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
-    FROM comments JOIN labels ON key = id GROUP BY post_id""")
+    FROM keyed JOIN labels USING (key) GROUP BY post_id""")

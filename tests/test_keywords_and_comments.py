@@ -70,7 +70,7 @@ def test_thread_export_counts(spark):
     posts = post_jobs.submission_projection(spark, where).select("id").distinct().count()
     assert threads.count() == posts
     attached = threads.select(F.sum(F.size("comments"))).first()[0]
-    comments = comment_jobs.comment_stub_drop(spark, where).dropDuplicates(["id"])
+    comments = comment_jobs.comment_stub_drop(spark, where).dropDuplicates()
     known = comments.join(threads.select(F.col("id").alias("post_id")), "post_id", "left_semi").count()
     assert attached == known
 

@@ -133,3 +133,12 @@ def test_table_lexicon_path_equals_literal_path(spark, folder):
     assert a == b
     with pytest.raises(ValueError):
         sent.sentiment_score("title", joined)
+
+
+def test_table_lexicon_labels_texts_without_keys(spark):
+    table = spark.read.parquet(f"{tables_dir('odd')}/lexicon.parquet")
+    literal, joined = sent.Lexicon.from_dataframe(table), sent.Lexicon.from_dataframe(table, max_entries=10)
+    comments = spark.read.parquet(f"{tables_dir('odd')}/post_comments.parquet").select("id", "body")
+    a = sorted(((r.id, r.body, r.sentiment) for r in sent.label_texts(comments, "body", literal).collect()), key=repr)
+    b = sorted(((r.id, r.body, r.sentiment) for r in sent.label_texts(comments, "body", joined).collect()), key=repr)
+    assert a == b and any(r[2] is None for r in a)
