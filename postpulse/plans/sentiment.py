@@ -114,6 +114,20 @@ def hourly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts"), F.sum(F.col("ups").cast("long")).alias("total_ups")))
 
 
+def keyword_hourly_trend(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Per keyword and creation hour (UTC): matching current posts and how many are good, bad and
+    neutral, to follow how the watched topics move over time. Each post is scored once."""
+    lex = load_lexicon(spark, tables_dir)
+    posts = current_posts(spark, tables_dir).select("id", "title", "created_utc").where(F.col("title").isNotNull())
+    labelled = keyword_matches(sent.label_rows(posts, "title", lex, ["id"]), keywords, spark)
+    hour = F.timestamp_seconds((F.floor(F.col("created_utc") / 3600) * 3600).cast("long"))
+    return labelled.groupBy("keyword", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("sentiment") == "good").alias("good"),
+        F.count_if(F.col("sentiment") == "bad").alias("bad"),
+        F.count_if(F.col("sentiment") == "neutral").alias("neutral"))
+
+
 def top_posts_per_label(spark: SparkSession, tables_dir: str, n: int = TOP_POSTS_PER_LABEL) -> DataFrame:
     """The ``n`` highest-scoring current posts of each title label (ties by id).
 
@@ -247,3 +261,11 @@ TOP_POSTS_PER_LABEL_SQL = (
       SELECT sentiment, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY p.score DESC, id) AS INTEGER) AS rank,
              id, subreddit, title, p.score
       FROM posts p JOIN labels l ON l.key = p.id) WHERE rank <= 10""")
+
+FOOD_SCIENCE_WAR_HOURLY_TREND_SQL = (
+    _TITLED_POSTS + _SCORES_SQL + """ SELECT keyword,
+    make_timestamp(CAST(floor(created_utc / 3600) * 3600 * 1000000 AS BIGINT)) AS hour, count(*) AS posts,
+    count(*) FILTER (WHERE sentiment = 'good') AS good, count(*) FILTER (WHERE sentiment = 'bad') AS bad,
+    count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
+    FROM posts JOIN labels ON key = id, (VALUES ('food'), ('science'), ('war')) AS k(keyword)
+    WHERE regexp_matches(title, keyword) GROUP BY 1, 2""")

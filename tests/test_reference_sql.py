@@ -40,6 +40,7 @@ CASES = [
     (sentiment.hourly_sentiment_trend, sentiment.HOURLY_SENTIMENT_TREND_SQL),
     (sentiment.top_posts_per_label, sentiment.TOP_POSTS_PER_LABEL_SQL),
     (comments.comment_sentiment_by_post, comments.COMMENT_SENTIMENT_BY_POST_SQL),
+    (sentiment.keyword_hourly_trend, sentiment.FOOD_SCIENCE_WAR_HOURLY_TREND_SQL),
 ]
 
 
