@@ -93,11 +93,16 @@ def largest_group(df: DataFrame, groups: list[str]) -> int:
 
 def number_in_groups(df: DataFrame, groups: list[str], order: list[Column], limit: int | None = None,
                      out: str = "rank", max_rows_per_task: int = MAX_ROWS_PER_TASK,
-                     small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Row numbers within groups, keeping rows numbered up to ``limit`` (all rows when None or <= 0)."""
+                     small_input_bytes: int = SMALL_INPUT_BYTES, size_of: DataFrame | None = None) -> DataFrame:
+    """Row numbers within groups, keeping rows numbered up to ``limit`` (all rows when None or <= 0).
+
+    ``size_of`` is a DataFrame whose size bounds every group (for example the table a fan-out
+    join copies rows from), used when Catalyst's estimate of ``df`` itself is inflated by joins.
+    """
     if limit is not None and 0 < limit <= GROUP_LIMIT_THRESHOLD:
         return top_in_groups(df, groups, order, limit, out)
-    if groups and (estimated_bytes(df) <= small_input_bytes or largest_group(df, groups) <= max_rows_per_task):
+    small = estimated_bytes(df if size_of is None else size_of) <= small_input_bytes
+    if groups and (small or largest_group(df, groups) <= max_rows_per_task):
         numbered = df.withColumn(out, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     else:
         numbered = sequence_in_groups(df, groups, order, out)

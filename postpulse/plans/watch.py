@@ -95,7 +95,8 @@ def config_listings(spark: SparkSession, tables_dir: str, post_columns: list[str
     in_window = (F.col("sort") != "rising") | (
         (F.col("created_utc") >= as_of - rk.RISING_WINDOW_SECONDS) & (F.col("created_utc") <= as_of))
     keyed = joined.where(in_window).withColumn("sort_key", sort_key_of(F.col("sort"), as_of))
-    ranked = number_in_groups(keyed, ["config_id", "subreddit"], rk.listing_order(), None, "rank")
+    # A (config, community) group holds at most that community's posts, so the posts bound it.
+    ranked = number_in_groups(keyed, ["config_id", "subreddit"], rk.listing_order(), None, "rank", size_of=posts)
     limit = F.col("effective_limit")
     return ranked.where(limit.isNull() | (F.col("rank") <= limit))
 

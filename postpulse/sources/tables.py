@@ -27,9 +27,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, balance: bool = True) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan.
+
+    ``balance`` spreads a scan with fewer partitions than cores (see ``spread``); small dimension
+    tables (the lexicon, the watch configs) are read as they are.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if balance else df
 
 
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +54,8 @@ def stored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "lexicon")
+    return read_table(spark, tables_dir, "lexicon", balance=False)
 
 
 def watch_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "watch_configs")
+    return read_table(spark, tables_dir, "watch_configs", balance=False)
