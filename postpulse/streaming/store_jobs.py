@@ -76,10 +76,13 @@ def start_incremental_totals(rows: DataFrame, lexicon: Lexicon, out_dir: str, ch
 
 
 def drain_batch(store: PostStore, rows: DataFrame, lexicon: Lexicon, batch_id) -> None:
-    """One drain cycle over the rows a micro-batch brought: save totals and id range, then retire."""
-    upto = store.retired_upto()
-    live = rows if upto is None else rows.where(F.col("local_id") > F.lit(upto))
-    totals = cycle_totals(label_rows(live, "title", lexicon, ["local_id"]))
+    """One drain cycle over the rows a micro-batch brought: save totals and id range, then retire.
+
+    The stream's checkpoint hands each stored file to exactly one micro-batch, so every row of
+    the batch is new, whatever the order of ids across files; the saved cycle is keyed by the
+    batch id, so a replayed batch saves nothing twice.
+    """
+    totals = cycle_totals(label_rows(rows, "title", lexicon, ["local_id"]))
     if totals.isEmpty():
         return
     path = batches.write_batch(totals, store.cycles_dir, batch_id + 1)

@@ -107,3 +107,31 @@ def test_local_ids_follow_arrival(spark):
     assert len({r.local_id for r in rows}) == len(rows) and min(r.local_id for r in rows) > 500
     keys = [(r.timestamp, r.topic, r.partition, r.offset) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_watermarked_creation_counts_never_exceed_exact(spark):
+    where = tables_dir("sf0.01")
+    emitted = {r.window_start: r["count"] for r in stream_jobs.creation_minute_counts_watermarked(spark, where).collect()}
+    created = payload_jobs.created_time_normalize(spark, where).where(
+        (F.col("topic") != FILTERED_TOPIC) & F.col("created_utc").isNotNull())
+    exact = {r.w: r.n for r in created.groupBy(F.window("created_utc", "1 minute").start.alias("w"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert emitted and set(emitted) <= set(exact)
+    assert all(emitted[w] <= exact[w] for w in emitted)
+    assert max(emitted) < max(exact)
+
+
+def test_drain_stream_counts_every_row_once(spark):
+    from postpulse.plans import sentiment as sentiment_jobs
+    from postpulse.sources.store import PostStore
+    from postpulse.streaming.store_jobs import start_drain_stream, stored_rows_stream
+    folder = tempfile.mkdtemp(prefix="run-")
+    stored = tables.stored_posts(spark, DATA)
+    stored.repartition(3, "local_id").write.mode("append").parquet(folder)
+    rows = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    store = PostStore(spark, tempfile.mkdtemp(prefix="run-") + "/store").create()
+    start_drain_stream(rows, store, load_lexicon(spark, DATA), tempfile.mkdtemp(prefix="run-"))
+    cycles = store.cycles().collect()
+    assert len({r.cycle for r in cycles}) >= 2
+    labelled = sentiment_jobs.labelled_stored_posts(spark, DATA).where(F.col("sentiment").isNotNull())
+    assert sum(r.sentiment_count for r in cycles) == labelled.count()
