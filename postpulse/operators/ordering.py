@@ -41,7 +41,10 @@ SMALL_INPUT_BYTES = 64 * 1024 * 1024
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` (from file sizes and the plan), without running a job."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return 1 << 62  # no estimate available (Spark Connect): treat the input as large
     return int(size) if isinstance(size, int) else int(size.toString())
 
 

@@ -21,10 +21,12 @@ def spread(df: DataFrame) -> DataFrame:
     than cores and this is a no-op. Catalyst still pushes column pruning and filters below the
     repartition into the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without a local SparkContext (Spark Connect) keep the scan as it is
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, balance: bool = True) -> DataFrame:
