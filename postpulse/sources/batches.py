@@ -60,14 +60,19 @@ def write_batch(df: DataFrame, root: str, key) -> str:
 
 
 def committed_batches(spark: SparkSession, root: str) -> dict[str, str]:
-    """Batch key -> committed attempt path, for every committed batch under ``root``."""
-    out = {}
-    for name in _subdirs(spark, root):
-        match = _BATCH_DIR.match(name)
-        if match:
-            path = committed_attempt(spark, root, match.group(1))
-            if path:
-                out[match.group(1)] = path
+    """Batch key -> committed attempt path, for every committed batch under ``root``.
+
+    One glob for ``batch=*/attempt=*/_SUCCESS`` lists them all in a single file-system call.
+    """
+    fs, _ = _filesystem(spark, root)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*/attempt=*/_SUCCESS")
+    statuses = fs.globStatus(pattern) or []
+    out: dict[str, str] = {}
+    for status in statuses:
+        attempt = status.getPath().getParent()
+        match = _BATCH_DIR.match(attempt.getParent().getName())
+        if match and match.group(1) not in out:
+            out[match.group(1)] = attempt.toString()
     return out
 
 
