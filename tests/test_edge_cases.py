@@ -61,3 +61,26 @@ def test_title_prefix_counts_code_points(spark):
     title = "é" * 49 + "😀😀"
     df = spark.createDataFrame([(title,), ("",), (None,)], "t string")
     assert [r[0] for r in df.select(title_prefix(F.col("t"))).collect()] == ["é" * 49 + "😀", "", None]
+
+
+def test_console_sink_prints_totals(spark):
+    from postpulse.streaming.console import start_console
+    lexicon = Lexicon.from_rows([("good", "word", 2.0)])
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = [("filtered_results", 0, i, T0, ('{"title": "%s", "ups": %d}' % (t, i)).encode())
+            for i, t in enumerate(["good day", "plain day", "good good"])]
+    spark.createDataFrame(rows, ENVELOPE).write.mode("append").parquet(folder)
+    labelled = analysis.labelled_stream(spark, FileTopics(folder), lexicon)
+    query = start_console(analysis.totals(labelled), "complete", tempfile.mkdtemp(prefix="run-"))
+    progress = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert query.exception() is None and progress
+    assert "console" in progress[0]["sink"]["description"].lower()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 3
+
+
+def test_stored_view_reports_count(spark, capsys):
+    from conftest import tables_dir
+    from postpulse.plans.stored import stored_posts_view
+    rows = stored_posts_view(spark, tables_dir("sf0.001"), display=True)
+    printed = capsys.readouterr().out
+    assert f"stored posts: {rows.count()}" in printed
