@@ -3,6 +3,8 @@ and the periodic drain cycle."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,12 @@ def start_store_consumer(spark: SparkSession, source, store: PostStore, checkpoi
     each batch id idempotent, so a retried or replayed batch stores nothing twice.
     """
     store.create()
+    # Batch keys carry the consumer's identity, so consumers that share a store (one after the
+    # other) never take each other's batches for retries of their own.
+    consumer = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
     messages = read_topics(spark, source, topics, stream=True, exclude=())
-    writer = (messages.writeStream.foreachBatch(lambda df, batch_id: store_batch(store, df, batch_id))
+    writer = (messages.writeStream
+              .foreachBatch(lambda df, batch_id: store_batch(store, df, f"{consumer}-{batch_id}"))
               .option("checkpointLocation", checkpoint))
     return run(writer, trigger)
 

@@ -122,3 +122,15 @@ def test_message_ids_grow_with_offset_per_partition(spark):
     for prefix in ("t1-0", "t1-1", "t2-0"):
         ids = [got[k] for k in sorted(got) if k.startswith(prefix)]
         assert ids == sorted(ids)
+
+
+def test_two_consumers_share_a_store(spark):
+    messages = tables.topic_messages(spark, DATA)
+    store = new_store(spark)
+    for topic_filter in (F.col("topic") < "M", F.col("topic") >= "M"):
+        folder = tempfile.mkdtemp(prefix="run-")
+        messages.where(topic_filter).write.mode("append").parquet(folder)
+        start_store_consumer(spark, FileTopics(folder), store, tempfile.mkdtemp(prefix="run-"))
+    rows = store.scan()
+    assert rows.count() + store.quarantined().count() == messages.count()
+    assert rows.select("local_id").distinct().count() == rows.count()
