@@ -91,14 +91,16 @@ def drain_batch(store: PostStore, rows: DataFrame, lexicon: Lexicon, batch_id) -
     totals = cycle_totals(label_rows(rows, "title", lexicon, ["local_id"]))
     if totals.isEmpty():
         return
-    path = batches.write_batch(totals, store.cycles_dir, batch_id + 1)
+    path = batches.write_batch(totals, store.cycles_dir, batch_id)
     last_id = store.spark.read.schema(CYCLE).parquet(path).agg(F.max("last_id")).first()[0]
-    store._retire(last_id, str(batch_id + 1))
+    store._retire(last_id, str(batch_id))
 
 
 def start_drain_stream(rows: DataFrame, store: PostStore, lexicon: Lexicon, checkpoint: str,
                        trigger: Trigger = AVAILABLE_NOW):
     """Run the drain cycle each trigger interval over the rows stored since the previous one."""
-    writer = (rows.writeStream.foreachBatch(lambda df, batch_id: drain_batch(store, df, lexicon, batch_id))
+    drainer = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+    writer = (rows.writeStream
+              .foreachBatch(lambda df, batch_id: drain_batch(store, df, lexicon, f"{drainer}-{batch_id}"))
               .option("checkpointLocation", checkpoint))
     return run(writer, trigger)
