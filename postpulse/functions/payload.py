@@ -191,10 +191,10 @@ def store_key_check(obj: Column) -> tuple[Column, Column]:
 def analysis_columns(obj, text: Column | None = None) -> list:
     """The analysis record of a filtered-topic payload: post id and creation text with fallbacks."""
     return [
-        F.coalesce(string_field(obj, "reddit_id"), string_field(obj, "id")).alias("reddit_id"),
-        string_field(obj, "title").alias("title"),
-        string_field(obj, "selftext").alias("selftext"),
-        string_field(obj, "subreddit").alias("subreddit"),
+        F.coalesce(string_field(obj, "reddit_id", text), string_field(obj, "id", text)).alias("reddit_id"),
+        string_field(obj, "title", text).alias("title"),
+        string_field(obj, "selftext", text).alias("selftext"),
+        string_field(obj, "subreddit", text).alias("subreddit"),
         F.coalesce(raw_field_text(obj, "created", text), raw_field_text(obj, "created_utc", text)).alias("created"),
         int_field(obj, "num_comments").alias("num_comments"),
         int_field(obj, "ups").alias("ups"),
@@ -202,13 +202,13 @@ def analysis_columns(obj, text: Column | None = None) -> list:
     ]
 
 
-def store_columns(obj, topic) -> list:
+def store_columns(obj, topic, text: Column | None = None) -> list:
     """Stored-table columns of a decoded post; the community falls back to the message topic."""
     return [
-        string_field(obj, "id").alias("reddit_id"),
-        string_field(obj, "title").alias("title"),
-        string_field(obj, "selftext").alias("selftext"),
-        F.coalesce(string_field(obj, "subreddit"), topic).alias("subreddit"),
+        string_field(obj, "id", text).alias("reddit_id"),
+        string_field(obj, "title", text).alias("title"),
+        string_field(obj, "selftext", text).alias("selftext"),
+        F.coalesce(string_field(obj, "subreddit", text), topic).alias("subreddit"),
         int_field(obj, "num_comments").alias("num_comments"),
         int_field(obj, "ups").alias("ups"),
         int_field(obj, "downs").alias("downs"),

@@ -65,7 +65,7 @@ def required_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_row_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message mapped to the stored-table columns (no local id yet)."""
     parsed = _parsed(spark, tables_dir)
-    return parsed.select(*COORDS, *pl.store_columns(F.col("obj"), F.col("topic")))
+    return parsed.select(*COORDS, *pl.store_columns(F.col("obj"), F.col("topic"), pl.payload_text(F.col("value"))))
 
 
 def payload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +143,8 @@ def local_id_assign(spark: SparkSession, tables_dir: str, base: int = 0) -> Data
 def approx_distinct_posts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute of message time, an estimate of distinct post ids on the community topics."""
     msgs = tables.topic_messages(spark, tables_dir).where(F.col("topic") != FILTERED_TOPIC)
-    ids = msgs.select("timestamp", pl.string_field(pl.parse_payload(F.col("value")), "id").alias("id"))
+    text = pl.payload_text(F.col("value"))
+    ids = msgs.select("timestamp", pl.string_field(pl.parse_payload(F.col("value")), "id", text).alias("id"))
     ids = ids.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     return (ids.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"))
             .agg(F.approx_count_distinct("id", DISTINCT_RSD).alias("distinct_posts")))

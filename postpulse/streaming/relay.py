@@ -22,10 +22,10 @@ def filter_and_encode(messages: DataFrame, pattern: str) -> DataFrame:
     """Messages whose decoded title matches ``pattern``, as ``topic, partition, offset, timestamp,
     value``: the post's non-NULL fields as JSON, ``created_utc`` as ISO-8601 UTC, and
     ``subreddit`` from the payload or else the source topic."""
-    parsed = messages.select("topic", "partition", "offset", "timestamp",
+    parsed = messages.select("topic", "partition", "offset", "timestamp", pl.payload_text(F.col("value")).alias("text"),
                              pl.parse_payload(F.col("value")).alias("obj"))
     decoded = parsed.select("topic", "partition", "offset", "timestamp",
-                            *pl.post_columns(F.col("obj"), with_subreddit=True))
+                            *pl.post_columns(F.col("obj"), with_subreddit=True, text=F.col("text")))
     kept = decoded.where(F.col("title").rlike(pattern))
     record = F.struct(*[F.col(k) for k in RELAYED_KEYS],
                       F.coalesce(F.col("subreddit"), F.col("topic")).alias("subreddit"))

@@ -29,12 +29,13 @@ SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT.fields]
 
 def post_versions(messages: DataFrame) -> DataFrame:
     """Decoded post messages with non-NULL id and their ordering struct."""
-    parsed = messages.select("topic", "partition", "offset", "timestamp", pl.parse_payload(F.col("value")).alias("obj"))
-    obj = F.col("obj")
+    parsed = messages.select("topic", "partition", "offset", "timestamp", "value",
+                             pl.parse_payload(F.col("value")).alias("obj"))
+    obj, text = F.col("obj"), pl.payload_text(F.col("value"))
     decoded = parsed.select(
-        pl.string_field(obj, "id").alias("id"),
+        pl.string_field(obj, "id", text).alias("id"),
         F.struct(F.col("timestamp").alias("last_seen"), "topic", "partition", "offset",
-                 pl.string_field(obj, "title").alias("title"), pl.int_field(obj, "score").alias("score"),
+                 pl.string_field(obj, "title", text).alias("title"), pl.int_field(obj, "score").alias("score"),
                  pl.int_field(obj, "ups").alias("ups"), pl.int_field(obj, "downs").alias("downs"),
                  pl.int_field(obj, "num_comments").alias("num_comments"),
                  pl.time_field(obj, "created_utc").alias("created_utc")).alias("v"))

@@ -35,7 +35,7 @@ def store_batch(store: PostStore, messages: DataFrame, batch_id) -> None:
     try:
         store.quarantine(flagged.where(~F.col("_accepted")), batch_id)
         rows = flagged.where(F.col("_accepted")).select(
-            *ARRIVAL_ORDER, *pl.store_columns(F.col("obj"), F.col("topic")))
+            *ARRIVAL_ORDER, *pl.store_columns(F.col("obj"), F.col("topic"), pl.payload_text(F.col("value"))))
         store.append_messages(rows, batch_id)
     finally:
         flagged.unpersist()
