@@ -7,6 +7,8 @@ import json
 
 import duckdb
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import brute_force as bf
@@ -146,3 +148,32 @@ def test_numbers_keep_their_literal_text(spark):
     rows = df.select(pl.string_field(obj, "title", text).alias("title"),
                      pl.raw_field_text(obj, "created_utc", text).alias("raw")).collect()
     assert [(r.title, r.raw) for r in rows] == [("7.0", "1774284391.0"), ("12", "1774284391.0"), (None, "6.5")]
+
+
+JSON_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(min_value=-(2**40), max_value=2**40),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.text(alphabet="ab cé😀\\\"'{}[]:,0123456789.-T", max_size=12),
+    st.lists(st.integers(0, 3), max_size=2), st.dictionaries(st.sampled_from(["x", "y"]), st.integers(0, 3), max_size=1))
+KEYS = ["title", "selftext", "id", "ups", "downs", "score", "num_comments", "created_utc", "Title", "subreddit"]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(KEYS), JSON_VALUES, max_size=8), min_size=30, max_size=60))
+def test_random_payloads_decode_like_brute_force(spark, objects):
+    # Payloads invented by the test: random JSON objects with every JSON type in every field.
+    texts = [json.dumps(o, ensure_ascii=bool(i % 2)) for i, o in enumerate(objects)]
+    got = decode(spark, texts)
+    for i, text in enumerate(texts):
+        obj = bf.decode_object(text.encode())
+        row = got[i]
+        for key in ("title", "selftext", "id", "subreddit"):
+            expected = bf.string_value(obj, key)
+            if isinstance(obj.get(key), float):
+                assert row[key] is not None and float(row[key]) == obj[key]
+            else:
+                assert row[key] == expected, (text, key)
+        for key in ("ups", "downs", "score", "num_comments"):
+            assert row[key] == bf.int_value(obj, key), (text, key)
+        expected_time = bf.time_value(obj, "created_utc")
+        assert row.created_utc == (None if expected_time is None else expected_time.replace(tzinfo=None)), text
