@@ -63,8 +63,9 @@ def test_distinct_estimates_within_error(spark, folder):
     assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
-def test_distinct_posts_per_minute_within_error(spark):
-    where = tables_dir("sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_distinct_posts_per_minute_within_error(spark, folder):
+    where = tables_dir(folder)
     con = duckdb.connect()
     msgs = con.sql(f"""SELECT "timestamp", value FROM '{where}/topic_messages.parquet'
                        WHERE topic <> 'filtered_results'""").fetchall()
