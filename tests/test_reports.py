@@ -184,3 +184,13 @@ def test_watch_report_and_listing(spark):
     listing = {(r.config_id, r.topic, r.rank, json.loads(r.value)["id"])
                for r in watch.community_listing_publish(spark, where).collect()}
     assert listing == expected_listing
+
+
+def test_rejections_match_key_check(spark):
+    from pyspark.sql import functions as F
+    from postpulse.plans import store
+    where = tables_dir("odd")
+    report = {(r.topic, r.reason): r.messages for r in store.rejected_message_report(spark, where).collect()}
+    checks = payloads.required_key_check(spark, where).where(~F.col("accepted"))
+    expected = {(r.topic, r.reason): r["count"] for r in checks.groupBy("topic", "reason").count().collect()}
+    assert report == expected and report
