@@ -135,3 +135,10 @@ def test_drain_stream_counts_every_row_once(spark):
     assert len({r.cycle for r in cycles}) >= 2
     labelled = sentiment_jobs.labelled_stored_posts(spark, DATA).where(F.col("sentiment").isNotNull())
     assert sum(r.sentiment_count for r in cycles) == labelled.count()
+
+
+def test_per_minute_labels_add_up_to_minute_counts(spark):
+    by_label = stream_jobs.sentiment_per_minute(spark, DATA)
+    totals = {r.window_start: r["count"] for r in stream_jobs.minute_message_counts_stream(spark, DATA).collect()}
+    summed = {r.window_start: r.n for r in by_label.groupBy("window_start").agg(F.sum("count").alias("n")).collect()}
+    assert summed == totals and totals
