@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 
@@ -96,3 +97,28 @@ def test_watch_config_check(spark):
         assert r.effective_limit == (100 if limit is None else (limit if limit > 0 else None))
         assert r.communities_ok == bool(communities)
         assert r.unknown_communities == sorted({c for c in communities if c not in known})
+
+
+def test_latest_post_snapshot_against_brute_force(spark):
+    import collections
+    from postpulse.plans import streams
+    where = tables_dir("odd")
+    con = duckdb.connect()
+    rows = con.sql(f"""SELECT topic, partition, "offset", "timestamp", value FROM '{where}/topic_messages.parquet'
+                       WHERE topic <> 'filtered_results'""").fetchall()
+    newest, versions = {}, collections.Counter()
+    for topic, part, off, ts, value in rows:
+        pid = bf.string_value(bf.decode_object(value), "id")
+        if pid is None:
+            continue
+        versions[pid] += 1
+        order = (ts, topic, part, off)
+        if pid not in newest or order > newest[pid][0]:
+            newest[pid] = (order, bf.decode_object(value))
+    got = {r.id: r for r in streams.latest_post_snapshot(spark, where).collect()}
+    assert got.keys() == newest.keys()
+    for pid, ((ts, topic, _, _), obj) in newest.items():
+        r = got[pid]
+        assert (r.subreddit, r.versions, r.title) == (topic, versions[pid], bf.string_value(obj, "title"))
+        assert r.last_seen == ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert (r.ups, r.score) == (bf.int_value(obj, "ups"), bf.int_value(obj, "score"))
