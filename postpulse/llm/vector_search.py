@@ -50,6 +50,15 @@ def _lifted(vectors: np.ndarray, norm: float) -> np.ndarray:
     return np.column_stack((vectors, np.sqrt(rest)))
 
 
+def _spread(sample: np.ndarray, n: int) -> np.ndarray:
+    """``n`` vectors of the sample, each the farthest from those before it: pivots that are alike tell nothing apart."""
+    chosen, distance = [0], ((sample - sample[0]) ** 2).sum(axis=1)
+    while len(chosen) < min(n, len(sample)) and distance.max() > 0:
+        chosen.append(int(np.argmax(distance)))
+        distance = np.minimum(distance, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+    return sample[chosen]
+
+
 def _orders(vectors: np.ndarray, pivots: np.ndarray, places: int) -> np.ndarray:
     """The numbers of each vector's nearest pivots, nearest first."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :places]
@@ -117,12 +126,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     bounded size; every vector is indexed. Vectors and queries meet in tiles of bounded size, whatever the size of either.
     """
     vectors, queries = usable(vectors), usable(queries)
-    # Very common vectors would be many of the pivots, and equal pivots tell nothing apart.
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).toPandas()
     size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     n, norm = vectors.agg(F.count("*"), F.max(size)).first()
     columns, rows = -(-n // TILE_VECTORS) or 1, -(-queries.count() // TILE_QUERIES) or 1
-    points = np.array(list(dict.fromkeys(map(tuple, sample.embedding)))[:pivots], np.float64) if n else np.empty((0, 1))
+    points = _spread(np.array(sample.embedding.tolist(), np.float64), pivots) if n else np.empty((0, 1))
     search = _search_tile(_lifted(points, norm or 0.0), norm or 0.0, k, places, compared, least_compared)
 
     def every(n: int):
