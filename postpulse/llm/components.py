@@ -19,6 +19,21 @@ def star_pairs(posts: DataFrame, priority: Column) -> DataFrame:
     return pairs.groupBy("item", "hub").agg(F.count("*").alias("met"))
 
 
+def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs ``(item, hub)`` whose full sets, ``sets(item, shingles)``, share ``similarity`` per cent of their union, as links ``(a, b)``."""
+    both = (pairs.select("item", "hub").join(sets.select("item", F.col("shingles").alias("own")), "item")
+            .join(sets.select(F.col("item").alias("hub"), F.col("shingles").alias("other")), "hub"))
+    shared = F.size(F.array_intersect("own", "other"))
+    return both.where(shared * 100 >= (F.size("own") + F.size("other") - shared) * similarity).select(F.col("item").alias("a"), F.col("hub").alias("b"))
+
+
+def apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs that no chain of links joins yet."""
+    root = lambda name: components.select(F.col("item").alias(name), F.col("root").alias(f"{name}_root"))
+    joined = pairs.join(root("item"), "item", "left").join(root("hub"), "hub", "left")
+    return joined.where(F.coalesce("item_root", "item") != F.coalesce("hub_root", "hub")).select(pairs.columns)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``item`` and ``root``, the smallest item that ``links(a, b)`` lead to, for every linked item but the roots.
 

@@ -1,10 +1,10 @@
 """Scoring texts by context-tree weighting over bytes, and by a word-frequency model for comparison.
 
-Every byte is predicted bit by bit from the bytes before it. For each context of no to four bytes, and each
+Every byte is predicted bit by bit from the bytes before it. For each context of no to five bytes, and each
 place in the binary tree of the next byte, the training texts give two counts, and from them a
 Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates of all depths: a node's own
 estimate and its longer contexts share the weight according to how well each coded the training texts.
-After training the mixture is fixed, so each run of five bytes has one code length.
+After training the mixture is fixed, so each run of six bytes has one code length.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.rows import add_columns, corpus, remainder, stored, text_bytes
 
-DEPTH = 4
+DEPTH = 5
 #: Code lengths that are broadcast at a time, at 16 bytes each; more of them take several passes.
 BLOCK_RUNS = 4_000_000
 #: The most frequent words are looked up in a broadcast table, all others by a join.
@@ -31,8 +31,11 @@ _END_TOKEN = b""
 
 
 def byte_runs(text: bytes) -> np.ndarray:
-    """For each byte of the text and its end, that byte with the ``DEPTH`` before it, as one number."""
-    data = np.frombuffer(_EDGE * DEPTH + text + _EDGE, np.uint8).astype(np.int64)
+    """For each byte of the text and its end, that byte with the ``DEPTH`` before it, as one number.
+
+    ASCII letters count as lower case and any white space between words as one space.
+    """
+    data = np.frombuffer(_EDGE * DEPTH + b" ".join(text.lower().split()) + _EDGE, np.uint8).astype(np.int64)
     runs = data[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
         runs |= data[DEPTH - back: len(data) - back] << (8 * back)
@@ -62,7 +65,7 @@ def count_runs(documents: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, training in zip(text_bytes(batch), batch.column("training").to_pylist()):
-                runs = byte_runs(text.lower())
+                runs = byte_runs(text)
                 waiting[bool(training)].append(runs)
                 size += len(runs)
                 if size > _SLICE:
@@ -152,8 +155,8 @@ class RunTable:
 def add_tree_scores(documents: DataFrame) -> DataFrame:
     """Add ``score``, the base-10 logarithm of each text's probability, to ``documents(text, training)``.
 
-    The texts for which ``training`` holds are learnt from. ASCII letters count as lower case; a null text is an empty one,
-    which still has an end to predict.
+    The texts for which ``training`` holds are learnt from. What is predicted is the sequence of lower-case words and the
+    end, as for word frequencies, so both scores compare. A null text is an empty one, which still has an end.
     """
     lengths = stored(code_lengths(stored(count_runs(documents.select("text", "training")), "byte-runs")), "code-lengths")
     blocks = -(-lengths.count() // BLOCK_RUNS) or 1
@@ -164,7 +167,7 @@ def add_tree_scores(documents: DataFrame) -> DataFrame:
 
         def start(table=table):
             known = RunTable(*table.value)
-            return lambda batch: [pa.array([before + known.total(byte_runs(text.lower())) for before, text in zip(batch.column("score").to_pylist(), text_bytes(batch))], pa.float64())]
+            return lambda batch: [pa.array([before + known.total(byte_runs(text)) for before, text in zip(batch.column("score").to_pylist(), text_bytes(batch))], pa.float64())]
 
         scored = add_columns(scored, "score double", start)
         if blocks > 1:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.components import connected_components, star_pairs
+from postpulse.llm.components import apart, confirmed, connected_components, star_pairs
 from postpulse.llm.rows import add_columns, corpus, stored, text_bytes
 from postpulse.llm.word_windows import mixed, shingles
 
@@ -89,21 +89,6 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
     return add_columns(texts, "item binary, shingles array<long>", start, drop=("text",)).dropDuplicates(["item"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``(item, hub)`` whose full sets are similar enough, as links ``(a, b)``."""
-    both = (pairs.select("item", "hub").join(sets.select("item", F.col("shingles").alias("own")), "item")
-            .join(sets.select(F.col("item").alias("hub"), F.col("shingles").alias("other")), "hub"))
-    shared = F.size(F.array_intersect("own", "other"))
-    return both.where(shared * 100 >= (F.size("own") + F.size("other") - shared) * similarity).select(F.col("item").alias("a"), F.col("hub").alias("b"))
-
-
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs that no chain of links joins yet."""
-    root = lambda name: components.select(F.col("item").alias(name), F.col("root").alias(f"{name}_root"))
-    joined = pairs.join(root("item"), "item", "left").join(root("hub"), "hub", "left")
-    return joined.where(F.coalesce("item_root", "item") != F.coalesce("hub_root", "hub")).select(pairs.columns)
-
-
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``documents(doc_id, text)``.
 
@@ -123,15 +108,15 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
 
     # The hub that an item met most often decides most cases; other pairs matter only between components.
     likely = pairs.groupBy("item").agg(F.max(F.struct("met", "hub"))["hub"].alias("hub"))
-    links = stored(_confirmed(likely, sets, similarity), "links")
+    links = stored(confirmed(likely, sets, similarity), "links")
     components = connected_components(links)
-    links = links.union(stored(_confirmed(_apart(pairs, components), sets, similarity), "links"))
+    links = links.union(stored(confirmed(apart(pairs, components), sets, similarity), "links"))
     components = connected_components(links)
     # Once more with the best linked item of each bucket as its hub, for large groups whose origin was no hub so far.
     degrees = links.union(links.select("b", "a")).groupBy("a").agg(F.count("*").alias("degree")).withColumnRenamed("a", "item")
     shared = posts.join(involved, "item", "left_semi").join(degrees, "item", "left")
     again = star_pairs(shared, F.struct(F.coalesce("degree", F.lit(0)), F.xxhash64("item"))).join(pairs, ["item", "hub"], "left_anti")
-    more = stored(_confirmed(_apart(again, components), sets, similarity), "links")
+    more = stored(confirmed(apart(again, components), sets, similarity), "links")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
