@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.rows import add_columns, corpus, remainder, stored, text_bytes
+from postpulse.llm.number_table import NumberTable
+from postpulse.llm.rows import add_columns, corpus, remainder, small, stored, text_bytes
 
 DEPTH = 5
 #: Code lengths that are broadcast at a time, at 16 bytes each; more of them take several passes.
@@ -63,7 +64,7 @@ def count_runs(documents: DataFrame) -> DataFrame:
             found, n = _summed(keys, counts)
             keys[:], counts[:] = [found], [n]
 
-        for batch in batches:
+        for batch in small(batches):
             for text, training in zip(text_bytes(batch), batch.column("training").to_pylist()):
                 runs = byte_runs(text)
                 waiting[bool(training)].append(runs)
@@ -120,38 +121,6 @@ def code_lengths(runs: DataFrame) -> DataFrame:
     return taken.groupBy("run").agg(F.sum(F.ln(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))).alias("log_p"))
 
 
-class RunTable:
-    """A hash table from numbers to numbers that looks up whole arrays."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self._bits = max(4, (2 * len(keys)).bit_length())
-        self.keys, self.values = np.full(1 << self._bits, -1, np.int64), np.zeros(1 << self._bits)
-        slots = self._slots(keys)
-        while len(keys):
-            free = np.flatnonzero(self.keys[slots] == -1)
-            taken, first = np.unique(slots[free], return_index=True)
-            placed = free[first]
-            self.keys[taken], self.values[taken] = keys[placed], values[placed]
-            left = np.ones(len(keys), bool)
-            left[placed] = False
-            keys, values, slots = keys[left], values[left], slots[left]
-            slots = np.where(self.keys[slots] == -1, slots, (slots + 1) & (len(self.keys) - 1))
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._bits)).astype(np.int64)
-
-    def total(self, keys: np.ndarray) -> float:
-        """The sum of the values of ``keys``; absent ones count nothing."""
-        slots, total = self._slots(keys), 0.0
-        while len(keys):
-            there = self.keys[slots]
-            same = there == keys
-            total += float(self.values[slots[same]].sum())
-            on = np.flatnonzero(~same & (there != -1))
-            keys, slots = keys[on], (slots[on] + 1) & (len(self.keys) - 1)
-        return total
-
-
 def add_tree_scores(documents: DataFrame) -> DataFrame:
     """Add ``score``, the base-10 logarithm of each text's probability, to ``documents(text, training)``.
 
@@ -166,8 +135,10 @@ def add_tree_scores(documents: DataFrame) -> DataFrame:
         table = documents.sparkSession.sparkContext.broadcast((part.run.to_numpy(), part.log_p.to_numpy() / math.log(10)))
 
         def start(table=table):
-            known = RunTable(*table.value)
-            return lambda batch: [pa.array([before + known.total(byte_runs(text)) for before, text in zip(batch.column("score").to_pylist(), text_bytes(batch))], pa.float64())]
+            runs, logs = table.value
+            known = NumberTable(len(runs))
+            known.add(runs, logs)
+            return lambda batch: [pa.array([before + float(known.get(byte_runs(text), 0.0).sum()) for before, text in zip(batch.column("score").to_pylist(), text_bytes(batch))], pa.float64())]
 
         scored = add_columns(scored, "score double", start)
         if blocks > 1:
@@ -180,7 +151,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches):
         words: Counter = Counter()
-        for batch in batches:
+        for batch in small(batches):
             for text in text_bytes(batch):
                 words.update(text.lower().split())
                 words[_END_TOKEN] += 1

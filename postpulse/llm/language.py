@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.rows import add_columns, corpus, remainder
+from postpulse.llm.rows import add_columns, corpus, remainder, small
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 300
@@ -61,7 +61,7 @@ def learn_profiles(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LA
     sample = labelled.sampleBy("lang", {k: min(1.0, sample_per_language / n) for k, n in counts.items()}, seed=1)
 
     def count(batches):
-        for batch in batches:
+        for batch in small(batches):
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 grams, n = ngrams(text)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(grams), pa.array(n)],

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.rows import add_columns, corpus, text_bytes
+from postpulse.llm.rows import add_columns, corpus, small, text_bytes
 from postpulse.llm.tokenizing import load_tokenizer
 
 SEQUENCE = 2048
@@ -79,12 +79,12 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = END_
         encoder = load_tokenizer(definition.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         rest, sequence = _Run.empty(), None
-        for batch in batches:
+        for batch in small(batches):
             if not batch.num_rows:
                 continue
             if sequence is None:
                 sequence = batch.column("task")[0].as_py() * _SEQUENCES_PER_TASK
-            ids = [x + end for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
+            ids = [x + end for x in encoder.encode(text_bytes(batch))]
             run = rest.then(_Run.of(batch.column("doc_id").to_pylist(), ids, encoder.dtype))
             full = len(run.ids) // length
             yield run.pieces(np.arange(full + 1) * length, sequence)

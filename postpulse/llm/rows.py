@@ -32,6 +32,14 @@ def without(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.select(*[F.col(f"`{c}`") for c in rows.columns if c.lower() not in taken])
 
 
+def small(batches, size: int = 4 << 20):
+    """Arrow batches in slices of about ``size`` bytes, since Python values take many times the memory of Arrow's."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def add_columns(rows: DataFrame, added: str, start: Callable[[], BatchWork], drop: tuple[str, ...] = ()) -> DataFrame:
     """Append columns that ``start()`` computes from whole Arrow batches.
 
@@ -47,7 +55,7 @@ def add_columns(rows: DataFrame, added: str, start: Callable[[], BatchWork], dro
 
     def run(batches):
         work = start()
-        for batch in batches:
+        for batch in small(batches):
             new = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(batch)]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + new, names=names + fields.names)
 

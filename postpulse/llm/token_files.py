@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.llm.huffman import STRIDE, Code, code_lengths
-from postpulse.llm.rows import add_columns, corpus, stored
+from postpulse.llm.rows import add_columns, corpus, small, stored, text_bytes
 from postpulse.llm.tokenizing import load_tokenizer
 from postpulse.session import new_work_dir
 
@@ -38,7 +38,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
     def start():
         encoder = load_tokenizer(definition.value)
         end = np.array([end_id], encoder.dtype).tobytes()
-        return lambda batch: [pa.array([ids + end for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()])], pa.binary())]
+        return lambda batch: [pa.array([ids + end for ids in encoder.encode(text_bytes(batch))], pa.binary())]
 
     return add_columns(documents.select("doc_id", "text"), "ids binary", start, drop=("text",))
 
@@ -46,7 +46,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
 def _count_ids(tokens: DataFrame, dtype: str) -> np.ndarray:
     def count(batches):
         total = np.zeros(1, np.int64)
-        for batch in batches:
+        for batch in small(batches):
             counts = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype))
             if len(counts) > len(total):
                 total, counts = counts, total
@@ -125,7 +125,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches):
         code = Code(lengths)
-        for batch in batches:
+        for batch in small(batches):
             for block in batch.to_pylist():
                 sizes = np.array(block["sizes"], np.int64)
                 runs = -(-sizes // STRIDE)

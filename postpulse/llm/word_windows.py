@@ -29,6 +29,16 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over the bytes before each position, from which ``span_hashes`` takes the hash of any part."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _power(_BASE, len(data)))))
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the bytes of each span, wherever it stands."""
+    return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
+
+
 class Words:
     """The words of a text: what white space separates, after the caller's own normalising."""
 
@@ -38,8 +48,7 @@ class Words:
         gaps = np.flatnonzero(data == _SPACE)
         self.starts = np.concatenate(([0], gaps + 1)) if len(data) else gaps
         self.ends = np.concatenate((gaps, [len(data)])) if len(data) else gaps
-        sums = np.cumsum(_BYTES[data] * _power(_BASE, len(data)))
-        self._sums = np.concatenate((np.zeros(1, np.uint64), sums))
+        self._sums = prefix_sums(data)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -48,8 +57,7 @@ class Words:
         """One hash for each run of ``size`` words, in order of their first words."""
         if len(self) < size:
             return np.empty(0, np.uint64)
-        starts, ends = self.starts[: len(self) - size + 1], self.ends[size - 1:]
-        return mixed((self._sums[ends] - self._sums[starts]) * _power(_INVERSE, len(self.text))[starts])
+        return span_hashes(self._sums, self.starts[: len(self) - size + 1], self.ends[size - 1:])
 
     def run(self, first: int, size: int) -> bytes:
         """The words from number ``first``, joined by single spaces."""
