@@ -47,6 +47,10 @@ def check_pattern(spark: SparkSession, pattern: str) -> str:
 
 
 def checked_keyword_pattern(spark: SparkSession, keywords) -> str:
+    """The pattern of the keywords; raises ``ValueError`` unless each of them is valid by itself."""
+    keywords = list(keywords)
+    for keyword in keywords:
+        check_pattern(spark, keyword)
     return check_pattern(spark, keyword_pattern(keywords))
 
 

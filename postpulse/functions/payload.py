@@ -27,6 +27,8 @@ _SECONDS_TYPE = "decimal(24,6)"
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _ZONE_SUFFIX = r"([zZ]|[+-]\d{2}(:?\d{2})?)$"
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+_STARTS_WITH_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+_TEXT_END = "end of payload"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -38,10 +40,12 @@ def payload_text(value: Column) -> Column:
 
 def json_object(text: Column) -> Column:
     """The text parsed as a variant when it is exactly one JSON object, else NULL."""
-    parsed = F.try_parse_json(text)
-    is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
-    ends_cleanly = text.rlike(r"\}[ \t\n\r]*$")
-    return F.when(is_object & ends_cleanly, parsed)
+    # The parser ignores what follows a complete value. As the first of two array items, the text must end where the
+    # object ends, or the second item is not found in its place.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_TEXT_END}"]')))
+    first = F.variant_get(parsed, "$[0]", "variant")
+    is_object = F.startswith(F.schema_of_variant(first), F.lit("OBJECT"))
+    return F.when(is_object & (F.try_variant_get(parsed, "$[1]", "string") == _TEXT_END), first)
 
 
 def parse_payload(value: Column) -> Column:
@@ -120,12 +124,12 @@ def double_seconds_to_timestamp(seconds: Column) -> Column:
 
 
 def iso_text_to_timestamp(text: Column) -> Column:
-    """ISO-8601 text to an instant; text naming no offset is read as UTC."""
+    """ISO-8601 text to an instant; text naming no offset is read as UTC, and a time without a date is none."""
     normalized = (F.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
                   .when(text.rlike(_ZONE_SUFFIX), text)
                   .otherwise(F.concat(text, F.lit("Z"))))
     ts = normalized.try_cast("timestamp")
-    return F.when(F.year(ts).between(1, 9999), ts)
+    return F.when(text.rlike(_STARTS_WITH_DATE) & F.year(ts).between(1, 9999), ts)
 
 
 def text_to_timestamp(text: Column) -> Column:
@@ -168,9 +172,12 @@ def decode_posts(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partiti
     return parsed.select(*keep, *post_columns(F.col("_payload"), text=F.col("_text")))
 
 
-def title_or_blank(obj: Column) -> Column:
-    """The title as text, or one space when the payload or its title is unusable. Never NULL."""
-    return F.coalesce(string_field(obj, "title"), F.lit(" "))
+def title_or_blank(obj: Column, text: Column | None = None) -> Column:
+    """The title as text, or one space when the payload or its title is unusable. Never NULL.
+
+    With the payload ``text``, a number keeps its literal text.
+    """
+    return F.coalesce(string_field(obj, "title", text), F.lit(" "))
 
 
 def missing_store_keys(obj: Column) -> Column:

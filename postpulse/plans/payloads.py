@@ -52,7 +52,7 @@ def created_time_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_or_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's title as text, or one space when unusable."""
     parsed = _parsed(spark, tables_dir)
-    return parsed.select(*COORDS, pl.title_or_blank(F.col("obj")).alias("title"))
+    return parsed.select(*COORDS, pl.title_or_blank(F.col("obj"), pl.payload_text(F.col("value"))).alias("title"))
 
 
 def required_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """The table's path for a streaming reader, which takes a single file only by a pattern that matches it.
+
+    The pattern matches nothing else, and a folder of files as well as one file.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over every core when it yields fewer partitions than the cluster has cores.
 

@@ -8,12 +8,14 @@ so a restarted query neither loses nor repeats messages.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import ENVELOPE
+from postpulse.sources.tables import stream_path
 
 # The topic that carries posts whose titles matched someone's keywords.
 FILTERED_TOPIC = "filtered_results"
@@ -101,14 +103,14 @@ def read_topics(spark: SparkSession, source, topics=None, stream: bool = False,
 
 def table_topics(tables_dir: str) -> FileTopics:
     """The topic messages kept in a folder of tables, as file topics."""
-    return FileTopics(tables_dir, "topic_messages.parquet")
+    return FileTopics(stream_path(tables_dir, "topic_messages"))
 
 
 def publish(rows: DataFrame, sink) -> None:
     """Append ``topic, value`` rows (plus any other columns) to their topics, as a batch.
 
     Kafka assigns partitions, offsets and times itself. A file topic gets an envelope from the
-    write: partition 0, an offset unique within the write, and the write's time; extra columns
+    write: a partition of its own, an offset unique within it, and the write's time; extra columns
     are kept beside the envelope.
     """
     if isinstance(sink, KafkaTopics):
@@ -117,6 +119,6 @@ def publish(rows: DataFrame, sink) -> None:
         return
     extra = [c for c in rows.columns if c not in ENVELOPE_COLUMNS]
     envelope = rows.select(
-        "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        "topic", F.lit(uuid.uuid4().int & 0x7FFFFFFF).alias("partition"), F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"), F.col("value").cast("binary").alias("value"), *extra)
     envelope.write.mode("append").partitionBy("topic").parquet(sink.path)

@@ -41,15 +41,16 @@ def relay_stream(spark: SparkSession, source, keywords=DEFAULT_KEYWORDS, topics=
 def start_relay(spark: SparkSession, source, sink, checkpoint: str, keywords=DEFAULT_KEYWORDS,
                 topics=None, trigger: Trigger = AVAILABLE_NOW):
     """Run the relay into the filtered topic: Kafka, or a file topic folder whose rows keep the
-    source coordinates in ``source_topic, partition, offset``."""
+    source coordinates in ``source_topic, source_partition, offset``."""
     relayed = relay_stream(spark, source, keywords, topics)
     if isinstance(sink, KafkaTopics):
         writer = (relayed.select("value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", sink.brokers).option("topic", FILTERED_TOPIC)
                   .option("checkpointLocation", checkpoint))
         return run(writer, trigger)
-    rows = relayed.select(F.lit(FILTERED_TOPIC).alias("topic"), "partition", "offset", "timestamp", "value",
-                          F.col("topic").alias("source_topic"))
+    # Messages of several topics meet in one, so each source partition becomes a partition of its own.
+    rows = relayed.select(F.lit(FILTERED_TOPIC).alias("topic"), F.hash("topic", "partition").bitwiseAND(F.lit(0x7FFFFFFF)).alias("partition"),
+                          "offset", "timestamp", "value", F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"))
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return run(writer, trigger, sink.path if isinstance(sink, FileTopics) else sink)
 
@@ -57,4 +58,4 @@ def start_relay(spark: SparkSession, source, sink, checkpoint: str, keywords=DEF
 def read_relayed(spark: SparkSession, sink_path: str) -> DataFrame:
     """What the relay wrote to a file topic, keyed by the source message."""
     out = spark.read.parquet(sink_path)
-    return out.select(F.col("source_topic").alias("topic"), "partition", "offset", "value")
+    return out.select(F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition"), "offset", "value")

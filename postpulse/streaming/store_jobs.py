@@ -59,14 +59,9 @@ def start_store_consumer(spark: SparkSession, source, store: PostStore, checkpoi
     return run(writer, trigger)
 
 
-def stored_rows_stream(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def stored_rows_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stored rows as a stream of appended files under ``path``."""
-    reader = spark.readStream.schema(STORED)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    else:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(path)
+    return spark.readStream.schema(STORED).option("recursiveFileLookup", "true").parquet(path)
 
 
 def start_incremental_totals(rows: DataFrame, lexicon: Lexicon, out_dir: str, checkpoint: str,
