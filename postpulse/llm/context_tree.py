@@ -131,8 +131,8 @@ def add_tree_scores(documents: DataFrame) -> DataFrame:
     blocks = -(-lengths.count() // BLOCK_RUNS) or 1
     scored = documents.withColumn("score", F.lit(0.0))
     for block in range(blocks):
-        part = lengths.where(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block).toPandas()
-        table = documents.sparkSession.sparkContext.broadcast((part.run.to_numpy(), part.log_p.to_numpy() / math.log(10)))
+        part = lengths.where(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block).toArrow()
+        table = documents.sparkSession.sparkContext.broadcast((part["run"].to_numpy(), part["log_p"].to_numpy() / math.log(10)))
 
         def start(table=table):
             runs, logs = table.value
@@ -176,12 +176,12 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     vocabulary = stored(count_words(rows.where("training")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + 0.1 * (distinct + 1)
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    frequent = documents.sparkSession.sparkContext.broadcast(dict(zip(map(bytes, top.word), top.n.tolist())))
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = documents.sparkSession.sparkContext.broadcast(top)
 
     def start():
-        counts = frequent.value
-        logs = {word: math.log10((n + 0.1) / scale) for word, n in counts.items()}
+        words, counts = (column.to_pylist() for column in frequent.value.columns)
+        logs = {word: math.log10((n + 0.1) / scale) for word, n in zip(words, counts)}
 
         def work(batch):
             columns = [], [], [], []

@@ -53,9 +53,10 @@ def _count_ids(tokens: DataFrame, dtype: str) -> np.ndarray:
             total[: len(counts)] += counts
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["id", "n"])
 
-    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    result = np.zeros(int(counts.id.max()) + 1 if len(counts) else 1, np.int64)
-    result[counts.id] = counts.n
+    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    ids = counts["id"].to_numpy()
+    result = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+    result[ids] = counts["n"].to_numpy()
     return result
 
 
@@ -115,9 +116,10 @@ _BLOCK_SCHEMA = pa.schema([("shard", pa.int32()), ("position", pa.int64()), ("n"
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a file set: ``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (32 bits each)."""
-    code = spark.read.schema("id long, length int").parquet(f"{path}/code").toPandas()
-    lengths = np.zeros(int(code.id.max()) + 1 if len(code) else 1, np.uint8)
-    lengths[code.id] = code.length
+    code = spark.read.schema("id long, length int").parquet(f"{path}/code").toArrow()
+    coded = code["id"].to_numpy()
+    lengths = np.zeros(int(coded.max(initial=0)) + 1, np.uint8)
+    lengths[coded] = code["length"].to_numpy()
     blocks = spark.read.schema(StructType.fromDDL(_BLOCKS)).parquet(f"{path}/blocks")
     # One row for each task that wrote the blocks.
     shards = sorted(map(tuple, blocks.groupBy("shard").agg(F.sum("n")).collect()))

@@ -126,11 +126,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     bounded size; every vector is indexed. Vectors and queries meet in tiles of bounded size, whatever the size of either.
     """
     vectors, queries = usable(vectors), usable(queries)
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).toPandas()
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).toArrow()
     size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     n, norm = vectors.agg(F.count("*"), F.max(size)).first()
     columns, rows = -(-n // TILE_VECTORS) or 1, -(-queries.count() // TILE_QUERIES) or 1
-    points = _spread(np.array(sample.embedding.tolist(), np.float64), pivots) if n else np.empty((0, 1))
+    points = _spread(_matrix(sample["embedding"]), pivots) if n else np.empty((0, 1))
     search = _search_tile(_lifted(points, norm or 0.0), norm or 0.0, k, places, compared, least_compared)
 
     def every(n: int):
