@@ -13,7 +13,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.rows import add_columns, corpus, stored
@@ -29,6 +29,8 @@ _ORDER = {kind: i for i, kind in enumerate([*SHAPES, RANDOM])}
 _LONG_HEX = re.compile(r"[0-9a-f]{24}")
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: A candidate may be a path or a name that holds a key, so what stands between separators is tested too.
+_PARTS = [re.compile(letters + "{20,}={0,2}") for letters in ("[A-Za-z0-9_-]", "[A-Za-z0-9+/]", "[A-Za-z0-9]")]
 #: Alphabets by encoding, the narrowest first.
 ALPHABETS = {
     "hex": "0123456789abcdef",
@@ -98,9 +100,9 @@ def _two_tails(z: float) -> float:
 def _scan(text: str) -> tuple[list, list]:
     known, candidates = known_secrets(text), []
     for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        if not any(a < end and start < b for a, b, _ in known) and (p := randomness(match[0])) is not None:
-            candidates.append({"start": start, "end": end, "p": p})
+        for start, end in sorted({match.span(), *(part.span() for parts in _PARTS for part in parts.finditer(text, *match.span()))}):
+            if not any(a < end and start < b for a, b, _ in known) and (p := randomness(text[start:end])) is not None:
+                candidates.append({"start": start, "end": end, "p": p})
     return [{"start": a, "end": b, "kind": kind} for a, b, kind in sorted(known, key=lambda s: (s[0], _ORDER[s[2]]))], candidates
 
 
@@ -121,6 +123,15 @@ def _regular_below(scanned: DataFrame, share: float) -> float:
     return threshold
 
 
+def _merged(spans: Column) -> Column:
+    """``spans``, in order of their starts, with those that overlap joined: a key and its parts are one secret."""
+    last = lambda done: F.element_at(done, -1)
+    joined = lambda done, s: F.struct(last(done).start.alias("start"), F.greatest(last(done).end, s.end).alias("end"), s.kind.alias("kind"))
+    add = lambda done, s: F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1)).end > s.start),
+                                 F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined(done, s)))).otherwise(F.concat(done, F.array(s)))
+    return F.aggregate(spans, F.slice(spans, 1, 0), add)
+
+
 def find_secrets(documents: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
     """Replace ``text`` by ``secrets``: ``start``, ``end`` (in code points) and ``kind`` of each, in order.
 
@@ -140,8 +151,8 @@ def find_secrets(documents: DataFrame, false_discoveries: float = FALSE_DISCOVER
 
     scanned = stored(add_columns(documents, f"secrets {span}, candidates array<struct<start: long, end: long, p: double>>", scan, drop=("text",)), "secrets")
     threshold = _regular_below(scanned, false_discoveries)
-    random = F.transform(F.filter("candidates", lambda c: c.p / (c.end - c.start) > threshold),
-                         lambda c: F.struct(c.start.alias("start"), c.end.alias("end"), F.lit(RANDOM).alias("kind")))
+    random = _merged(F.transform(F.filter("candidates", lambda c: c.p / (c.end - c.start) > threshold),
+                         lambda c: F.struct(c.start.alias("start"), c.end.alias("end"), F.lit(RANDOM).alias("kind"))))
     # Sorting by start alone keeps kinds in order: random strings never overlap the others.
     in_order = F.when(F.size(random) == 0, F.col("secrets")).otherwise(F.array_sort(F.concat("secrets", random), lambda a, b: F.when(a.start == b.start, 0).otherwise(F.signum(a.start - b.start)).cast("int")))
     return scanned.withColumn("secrets", in_order).drop("candidates")
