@@ -56,7 +56,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 def sequence_in_groups(df: DataFrame, groups: list[str], order: list[Column], out: str = "rank",
                        partitions: int | None = None) -> DataFrame:
-    """Add ``out``: 1, 2, 3, ... within each group by ``order``, which must be a total order.
+    """Add ``out``, a long: 1, 2, 3, ... within each group by ``order``, which must be a total order.
 
     The number of range partitions is fixed explicitly so adaptive execution keeps them as they
     are; partition ids then follow the global sort order.
@@ -77,7 +77,7 @@ def sequence_in_groups(df: DataFrame, groups: list[str], order: list[Column], ou
     conditions += [tagged[g].eqNullSafe(spans[f"_span_{i}"]) for i, g in enumerate(groups)]
     joined = tagged.join(spans, reduce(lambda a, b: a & b, conditions))
     numbered = joined.withColumn(
-        out, (F.col("_seq_pos") - F.col("_seq_first") + F.col("_seq_before") + 1).cast("int"))
+        out, F.col("_seq_pos") - F.col("_seq_first") + F.col("_seq_before") + 1)
     return numbered.select(*df.columns, out)
 
 
@@ -108,7 +108,7 @@ def number_in_groups(df: DataFrame, groups: list[str], order: list[Column], limi
     if groups and (small or largest_group(df, groups) <= max_rows_per_task):
         numbered = df.withColumn(out, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     else:
-        numbered = sequence_in_groups(df, groups, order, out)
+        numbered = sequence_in_groups(df, groups, order, out).withColumn(out, F.col(out).cast("int"))
     if limit is not None and limit > 0:
         numbered = numbered.where(F.col(out) <= limit)
     return numbered

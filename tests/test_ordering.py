@@ -40,6 +40,7 @@ def test_sequence_without_groups_is_a_global_order(spark):
     got = sequence_in_groups(df, [], [F.col("id").asc()], "n", partitions=5)
     assert [r.id for r in got.orderBy("n").collect()] == sorted(r.id for r in df.collect())
     assert sorted(r.n for r in got.collect()) == list(range(1, 501))
+    assert got.schema["n"].dataType.typeName() == "long"  # an int ends at 2,147,483,647 rows
 
 
 @pytest.mark.parametrize("max_rows_per_task", [10, 10_000_000])
