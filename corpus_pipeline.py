@@ -24,7 +24,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One of each group of similar long lines; documents that consist of such lines only go."""
+    """One of each group of equal lines or similar long ones; documents that consist of such lines only go."""
     return drop_repeated_lines(spark, docs, sf_dir)
 
 
