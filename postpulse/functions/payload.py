@@ -28,7 +28,9 @@ _NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _ZONE_SUFFIX = r"([zZ]|[+-]\d{2}(:?\d{2})?)$"
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 _STARTS_WITH_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
-_TEXT_END = "end of payload"
+# ISO 8601 also allows dates and times without separators, and times without seconds.
+_COMPACT_TIME = r"^(\d{4})(\d{2})(\d{2})T(\d{2}):?(\d{2}):?(\d{2})?"
+_NO_SECONDS = r"^(\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{2}):?(?=$|[zZ+-])"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -41,11 +43,12 @@ def payload_text(value: Column) -> Column:
 def json_object(text: Column) -> Column:
     """The text parsed as a variant when it is exactly one JSON object, else NULL."""
     # The parser ignores what follows a complete value. As the first of two array items, the text must end where the
-    # object ends, or the second item is not found in its place.
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_TEXT_END}"]')))
+    # object ends, or the second item, a hash of the text that it cannot hold itself, is not found in its place.
+    end = F.xxhash64(text).cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
     first = F.variant_get(parsed, "$[0]", "variant")
     is_object = F.startswith(F.schema_of_variant(first), F.lit("OBJECT"))
-    return F.when(is_object & (F.try_variant_get(parsed, "$[1]", "string") == _TEXT_END), first)
+    return F.when(is_object & (F.try_variant_get(parsed, "$[1]", "string") == end), first)
 
 
 def parse_payload(value: Column) -> Column:
@@ -125,6 +128,7 @@ def double_seconds_to_timestamp(seconds: Column) -> Column:
 
 def iso_text_to_timestamp(text: Column) -> Column:
     """ISO-8601 text to an instant; text naming no offset is read as UTC, and a time without a date is none."""
+    text = F.regexp_replace(F.regexp_replace(text, _COMPACT_TIME, "$1-$2-$3T$4:$5:$6"), _NO_SECONDS, "$1:00")
     normalized = (F.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
                   .when(text.rlike(_ZONE_SUFFIX), text)
                   .otherwise(F.concat(text, F.lit("Z"))))
@@ -162,14 +166,16 @@ def post_columns(obj: Column, with_subreddit: bool = True, text: Column | None =
 
 
 def decode_posts(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset"),
-                 value: str = "value") -> DataFrame:
-    """Each message with its payload decoded into the typed post record.
+                 value: str = "value", fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Each message with its payload decoded into the typed post record, or only its named ``fields``.
 
     ``keep`` lists the envelope columns carried through unchanged.
     """
     parsed = messages.select(*keep, payload_text(F.col(value)).alias("_text"),
                              parse_payload(F.col(value)).alias("_payload"))
-    return parsed.select(*keep, *post_columns(F.col("_payload"), text=F.col("_text")))
+    # A generator's output is computed once a row, so that later filters and columns don't parse the payload again.
+    fields = [c for c, name in zip(post_columns(F.col("_payload"), text=F.col("_text")), (*POST_KEYS, "subreddit")) if fields is None or name in fields]
+    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def title_or_blank(obj: Column, text: Column | None = None) -> Column:
@@ -226,8 +232,8 @@ def post_to_json(struct: Column, keep_nulls: bool = False, epoch_seconds: bool =
     """Serialise a post struct as compact JSON with non-ASCII kept.
 
     NULL fields are left out unless ``keep_nulls``; timestamps are written as ISO-8601 UTC with
-    milliseconds, or the struct may carry epoch seconds as a number already.
+    microseconds, or the struct may carry epoch seconds as a number already.
     """
-    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC",
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
                "ignoreNullFields": "false" if keep_nulls else "true"}
     return F.to_json(struct, options)

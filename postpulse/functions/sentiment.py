@@ -149,6 +149,11 @@ def _tokens_sql(text: str) -> str:
             f"t -> length(t) >= 2)")
 
 
+def text_tokens(column: str) -> Column:
+    """The tokens of a text column, as the scorer splits, strips and drops them."""
+    return F.expr(_tokens_sql(_quoted(column)))
+
+
 def _annotated_sql(text: str, lexicon: Lexicon) -> str:
     lookup = (f"try_element_at(get({lexicon.literal_sql()}, "
               f"CAST(pmod(crc32(encode(l, 'UTF-8')), {lexicon.bucket_count()}) AS INT)), l)")

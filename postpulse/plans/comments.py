@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import payload as pl
 from postpulse.functions import sentiment as sent
+from postpulse.operators.comment_readings import CommentReadings
 from postpulse.operators.comments import drop_stubs, nest_comments, project_comments
+from postpulse.operators.reply_trees import reply_trees
 from postpulse.plans.common import current_posts, flat_posts, load_lexicon
 from postpulse.plans.sentiment import _SCORES_SQL
 from postpulse.schemas import COMMENT
@@ -60,6 +62,16 @@ def comment_sentiment_by_post(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count_if(F.col("label") == "neutral").alias("neutral"))
 
 
+def comment_reply_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each comment's top comment, its depth beneath it, and how many replies hang beneath the comment itself."""
+    return reply_trees(tables.post_comments(spark, tables_dir))
+
+
+def comment_refetch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current comments after repeated readings of their threads, with those since folded away or gone."""
+    return CommentReadings.of(tables.read_table(spark, tables_dir, "comment_fetches")).current()
+
+
 def parse_comment_payloads(payloads: DataFrame, value: str = "value") -> DataFrame:
     """Comment JSON payloads typed as the comment record; bad fields are NULL, nothing raises."""
     text = F.col(value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.keywords import DEFAULT_KEYWORDS, check_pattern, checked_keyword_pattern, distinct_keywords
+from postpulse.functions.keywords import DEFAULT_KEYWORDS, matches_any, valid_keywords
 from postpulse.functions.payload import post_to_json
 from postpulse.functions.text import author_name, epoch_to_timestamp
 from postpulse.plans.common import current_posts, flat_posts
@@ -25,12 +25,12 @@ def submission_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_title_filter(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Submissions whose title matches any keyword (case-sensitive regex found anywhere).
 
-    The pattern is checked before any data is read; it is a literal, so Spark compiles it once
-    and evaluates it inside the scan's stage.
+    The keywords are checked before any data is read; they are literals, so Spark compiles each once
+    and evaluates them inside the scan's stage.
     """
-    pattern = checked_keyword_pattern(spark, keywords)
+    keywords = valid_keywords(spark, keywords)
     subs = tables.submissions(spark, tables_dir)
-    return subs.where(F.col("title").rlike(pattern)).select("id", "fetched_at", "subreddit", "title")
+    return subs.where(matches_any(F.col("title"), keywords)).select("id", "fetched_at", "subreddit", "title")
 
 
 def publish_by_community(spark: SparkSession, tables_dir: str, sink=None) -> DataFrame:
@@ -41,7 +41,7 @@ def publish_by_community(spark: SparkSession, tables_dir: str, sink=None) -> Dat
     folder in the work folder, partitioned by topic. Returns the published ``topic, value`` rows.
     """
     from postpulse.session import new_work_dir
-    from postpulse.sources.topics import FileTopics, publish
+    from postpulse.sources.topics import FileTopics, publish, published_values
     posts = current_posts(spark, tables_dir)
     record = F.struct("title", "selftext", "url", "score", author_name(F.col("author")).alias("authorName"),
                       "id", "created_utc", "permalink", "ups", "downs", "num_comments")
@@ -49,15 +49,13 @@ def publish_by_community(spark: SparkSession, tables_dir: str, sink=None) -> Dat
     sink = sink or FileTopics(new_work_dir(spark, "community-topics"))
     publish(messages, sink)
     if isinstance(sink, FileTopics):
-        return spark.read.parquet(sink.path).select("topic", F.col("value").cast("string").alias("value"))
+        return published_values(spark, sink).select("topic", "value")
     return messages
 
 
 def keyword_matches(posts: DataFrame, keywords, spark: SparkSession) -> DataFrame:
     """One row per post and distinct keyword its title matches, as column ``keyword``."""
-    keywords = distinct_keywords(keywords)
-    for k in keywords:
-        check_pattern(spark, f"({k})")
+    keywords = valid_keywords(spark, keywords)
     hits = F.array(*[F.when(F.col("title").rlike(k), F.lit(k)) for k in keywords])
     return (posts.withColumn("_hits", F.filter(hits, lambda k: k.isNotNull()))
             .select("*", F.explode("_hits").alias("keyword")).drop("_hits"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import sentiment as sent
-from postpulse.functions.keywords import config_pattern, pattern_is_valid
+from postpulse.functions.keywords import all_valid, config_keywords, config_pattern, matches_any_of, pattern_is_valid
 from postpulse.functions.payload import post_to_json
 from postpulse.functions.text import author_name
 from postpulse.operators import ranking as rk
@@ -23,7 +23,7 @@ from postpulse.operators.ordering import number_in_groups
 from postpulse.plans.common import current_posts, load_lexicon
 from postpulse.session import new_work_dir
 from postpulse.sources import tables
-from postpulse.sources.topics import FileTopics, publish
+from postpulse.sources.topics import FileTopics, publish, published_values
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,7 @@ def checked_configs(configs: DataFrame) -> DataFrame:
         "config_id", "communities", "keywords", "sort", "row_limit",
         sort_ok(F.col("sort")).alias("sort_ok"), pattern.alias("pattern"),
         pattern_is_valid(pattern).alias("pattern_ok"),
+        config_keywords(F.col("keywords")).alias("expressions"), all_valid(config_keywords(F.col("keywords"))).alias("expressions_ok"),
         effective_limit(F.col("row_limit")).alias("effective_limit"),
         (F.coalesce(F.size("communities"), F.lit(0)) > 0).alias("communities_ok"))
 
@@ -78,11 +79,11 @@ def sort_key_of(sort: Column, as_of: Column) -> Column:
 def config_listings(spark: SparkSession, tables_dir: str, post_columns: list[str],
                     lexicon=None) -> DataFrame:
     """For each config with a known sort: its communities' current posts ranked by its sort and
-    cut to its limit, with ``config_id, pattern, pattern_ok, rank`` and ``post_columns``. With a
+    cut to its limit, with ``config_id, expressions, expressions_ok, rank`` and ``post_columns``. With a
     ``lexicon``, posts carry the ``sentiment`` of their title, scored once per post before the
     posts are copied to each config that follows their community."""
     configs = checked_configs(tables.watch_configs(spark, tables_dir)).where("sort_ok")
-    follows = configs.select("config_id", "sort", "effective_limit", "pattern", "pattern_ok",
+    follows = configs.select("config_id", "sort", "effective_limit", "expressions", "expressions_ok",
                              F.explode(F.array_distinct("communities")).alias("subreddit"))
     needed = list(dict.fromkeys(["id", "subreddit", "score", "ups", "downs", "created_utc", *post_columns]))
     needed = [c for c in needed if c != "sentiment"]
@@ -109,9 +110,8 @@ def watch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     report_skipped(spark, tables_dir)
     lex = load_lexicon(spark, tables_dir)
-    listed = config_listings(spark, tables_dir, ["title", "num_comments", "sentiment"], lex).where("pattern_ok")
-    matched = listed.where(F.col("title").isNotNull() &
-                           F.when(F.col("pattern_ok"), F.rlike(F.col("title"), F.col("pattern"))))
+    listed = config_listings(spark, tables_dir, ["title", "num_comments", "sentiment"], lex)
+    matched = listed.where(F.when(F.col("expressions_ok"), matches_any_of(F.col("title"), F.col("expressions"))))
     return sentiment_totals(matched, ("config_id",))
 
 
@@ -129,7 +129,7 @@ def listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skipped_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configs a job skips, with the reason: unknown sort or invalid keyword pattern."""
     checked = checked_configs(tables.watch_configs(spark, tables_dir))
-    reason = F.when(~F.col("sort_ok"), F.lit("unknown sort")).when(~F.col("pattern_ok"), F.lit("invalid keyword"))
+    reason = F.when(~F.col("sort_ok"), F.lit("unknown sort")).when(~F.col("expressions_ok"), F.lit("invalid keyword"))
     return checked.select("config_id", "sort", "pattern", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
@@ -155,6 +155,5 @@ def community_listing_publish(spark: SparkSession, tables_dir: str, sink=None) -
     sink = sink or FileTopics(new_work_dir(spark, "listing-topics"))
     publish(messages.select("topic", "value", "config_id", "rank"), sink)
     if isinstance(sink, FileTopics):
-        published = spark.read.parquet(sink.path)
-        return published.select("config_id", "topic", "rank", F.col("value").cast("string").alias("value"))
+        return published_values(spark, sink, "config_id long, rank int").select("config_id", "topic", "rank", "value")
     return messages

@@ -122,3 +122,9 @@ def publish(rows: DataFrame, sink) -> None:
         "topic", F.lit(uuid.uuid4().int & 0x7FFFFFFF).alias("partition"), F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"), F.col("value").cast("binary").alias("value"), *extra)
     envelope.write.mode("append").partitionBy("topic").parquet(sink.path)
+
+
+def published_values(spark: SparkSession, topics: FileTopics, extra: str = "") -> DataFrame:
+    """What was published to file topics, none included: topic, text and the ``extra`` columns, given as DDL."""
+    schema = "topic string, value binary" + (f", {extra}" if extra else "")
+    return spark.read.schema(schema).parquet(topics.path).withColumn("value", F.col("value").cast("string"))

@@ -1,6 +1,6 @@
 """The keyword relay: read community topics, keep posts whose title matches, republish as JSON.
 
-The pattern is checked before the stream starts. The query is stateless (decode, filter,
+The keywords are checked before the stream starts. The query is stateless (decode, filter,
 encode), so each micro-batch is one narrow stage; the checkpoint records the offsets read and
 the file sink's log the files written, so a restart neither loses nor repeats a message.
 """
@@ -11,22 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import payload as pl
-from postpulse.functions.keywords import DEFAULT_KEYWORDS, checked_keyword_pattern
+from postpulse.functions.keywords import DEFAULT_KEYWORDS, matches_any, valid_keywords
 from postpulse.sources.topics import FILTERED_TOPIC, FileTopics, KafkaTopics, read_topics
 from postpulse.streaming.runner import AVAILABLE_NOW, Trigger, run
 
 RELAYED_KEYS = pl.POST_KEYS
 
 
-def filter_and_encode(messages: DataFrame, pattern: str) -> DataFrame:
-    """Messages whose decoded title matches ``pattern``, as ``topic, partition, offset, timestamp,
+def filter_and_encode(messages: DataFrame, keywords: list[str]) -> DataFrame:
+    """Messages whose decoded title matches a keyword, as ``topic, partition, offset, timestamp,
     value``: the post's non-NULL fields as JSON, ``created_utc`` as ISO-8601 UTC, and
     ``subreddit`` from the payload or else the source topic."""
-    parsed = messages.select("topic", "partition", "offset", "timestamp", pl.payload_text(F.col("value")).alias("text"),
-                             pl.parse_payload(F.col("value")).alias("obj"))
-    decoded = parsed.select("topic", "partition", "offset", "timestamp",
-                            *pl.post_columns(F.col("obj"), with_subreddit=True, text=F.col("text")))
-    kept = decoded.where(F.col("title").rlike(pattern))
+    kept = pl.decode_posts(messages, ("topic", "partition", "offset", "timestamp")).where(matches_any(F.col("title"), keywords))
     record = F.struct(*[F.col(k) for k in RELAYED_KEYS],
                       F.coalesce(F.col("subreddit"), F.col("topic")).alias("subreddit"))
     return kept.select("topic", "partition", "offset", "timestamp", pl.post_to_json(record).alias("value"))
@@ -34,8 +30,8 @@ def filter_and_encode(messages: DataFrame, pattern: str) -> DataFrame:
 
 def relay_stream(spark: SparkSession, source, keywords=DEFAULT_KEYWORDS, topics=None) -> DataFrame:
     """The relay as a streaming DataFrame; raises ``ValueError`` for an invalid keyword pattern."""
-    pattern = checked_keyword_pattern(spark, keywords)
-    return filter_and_encode(read_topics(spark, source, topics, stream=True), pattern)
+    keywords = valid_keywords(spark, keywords)
+    return filter_and_encode(read_topics(spark, source, topics, stream=True), keywords)
 
 
 def start_relay(spark: SparkSession, source, sink, checkpoint: str, keywords=DEFAULT_KEYWORDS,

@@ -9,7 +9,7 @@ from conftest import normalized_rows, tables_dir
 from pyspark.sql import functions as F
 
 from postpulse.functions import payload as pl
-from postpulse.functions.keywords import checked_keyword_pattern
+from postpulse.functions.keywords import valid_keywords
 from postpulse.plans import store, streams
 from postpulse.sources.store import PostStore
 from postpulse.sources.topics import FileTopics, publish
@@ -59,4 +59,4 @@ def test_time_without_date_is_none(spark):
 
 def test_keywords_must_be_valid_one_by_one(spark):
     with pytest.raises(ValueError):
-        checked_keyword_pattern(spark, ["a)|(b"])
+        valid_keywords(spark, ["a)|(b"])

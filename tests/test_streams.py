@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalized_rows, tables_dir
-from postpulse.functions.keywords import keyword_pattern
 from postpulse.operators.aggregates import sentiment_totals
 from postpulse.plans import payloads as payload_jobs
 from postpulse.plans import streams as stream_jobs
@@ -45,7 +44,7 @@ def test_relay_stream_equals_batch(spark, messages):
     source = staged_topics(messages, 4)
     start_relay(spark, source, f"{work}/out", f"{work}/cp")
     streamed = read_relayed(spark, f"{work}/out").collect()
-    batch = filter_and_encode(select_topics(messages), keyword_pattern(["food", "science", "war"])).collect()
+    batch = filter_and_encode(select_topics(messages), ["food", "science", "war"]).collect()
     assert decoded_values(streamed) == decoded_values(batch)
 
 
@@ -57,7 +56,7 @@ def test_relay_restart_reads_each_message_once(spark, messages):
     messages.where(F.col("offset") > 20).repartition(2).write.mode("append").parquet(source.path)
     start_relay(spark, source, f"{work}/out", f"{work}/cp")
     streamed = read_relayed(spark, f"{work}/out").collect()
-    batch = filter_and_encode(select_topics(messages), keyword_pattern(["food", "science", "war"])).collect()
+    batch = filter_and_encode(select_topics(messages), ["food", "science", "war"]).collect()
     assert 0 < first < len(streamed)
     assert decoded_values(streamed) == decoded_values(batch)
 
