@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions import payload as pl
-from postpulse.functions.keywords import DEFAULT_KEYWORDS
+from postpulse.functions.keywords import DEFAULT_KEYWORDS, valid_keywords
 from postpulse.session import new_work_dir
-from postpulse.sources import batches
+from postpulse.sources import batches, tables
 from postpulse.sources.topics import read_topics, table_topics
 from postpulse.plans.common import load_lexicon
-from postpulse.streaming import analysis
+from postpulse.streaming import analysis, intervals
+from postpulse.streaming.delays import first_arrivals, start_delay_stream
 from postpulse.streaming.relay import read_relayed, start_relay
 from postpulse.streaming.runner import run
 from postpulse.streaming.snapshot import read_snapshot, start_snapshot_stream
@@ -33,6 +34,10 @@ WINDOW_COUNTS = T.StructType([
 TOPIC_WINDOW_COUNTS = T.StructType([T.StructField("topic", T.StringType())] + WINDOW_COUNTS.fields)
 LABEL_WINDOW_COUNTS = T.StructType(WINDOW_COUNTS.fields[:2] + [T.StructField("sentiment", T.StringType()),
                                                                 WINDOW_COUNTS.fields[2]])
+INTERVAL_TOTALS = T.StructType([T.StructField("config_id", T.LongType()), *WINDOW_COUNTS.fields[:2], *TOTALS.fields])
+BURSTS = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("burst_start", T.TimestampType()), T.StructField("burst_end", T.TimestampType()),
+    T.StructField("messages", T.LongType()), T.StructField("posts", T.LongType())])
 # How long past the newest creation time a window stays open for late posts.
 CREATION_WATERMARK = "10 minutes"
 
@@ -137,6 +142,43 @@ def latest_post_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, f"{work}/posts")
 
 
+def watch_interval_totals(spark: SparkSession, tables_dir: str, time: str = "timestamp", lateness: str | None = None) -> DataFrame:
+    """Per watch config and interval of its own length, matching posts of its communities totalled per title label."""
+    work = new_work_dir(spark, "interval-totals")
+    configs = tables.watch_configs(spark, tables_dir)
+    intervals.report_skipped(configs)
+    msgs = read_topics(spark, table_topics(tables_dir), None, stream=True)
+    table = intervals.interval_totals(msgs, configs, load_lexicon(spark, tables_dir), time, lateness)
+    analysis.start_snapshot(table, f"{work}/totals", f"{work}/_cp")
+    return batches.read_latest_batch(spark, f"{work}/totals", INTERVAL_TOTALS)
+
+
+def activity_bursts(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800, least: int = 2) -> DataFrame:
+    """The bursts of each community topic that hold ``least`` messages or more."""
+    work = new_work_dir(spark, "bursts")
+    msgs = read_topics(spark, table_topics(tables_dir), None, stream=True)
+    analysis.start_snapshot(intervals.bursts(msgs, gap_seconds), f"{work}/bursts", f"{work}/_cp")
+    return batches.read_latest_batch(spark, f"{work}/bursts", BURSTS).where(F.col("messages") >= least)
+
+
+def _arrivals(spark: SparkSession, tables_dir: str, keywords, topics, limit_seconds: int) -> DataFrame:
+    outputs = start_delay_stream(spark, table_topics(tables_dir), new_work_dir(spark, "relay-delays"), valid_keywords(spark, keywords), topics, limit_seconds)
+    return first_arrivals(spark, *outputs)
+
+
+def relay_delay_report(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWORDS, topics=None, limit_seconds: int = 86_400) -> DataFrame:
+    """Per topic, how many matching messages reached the filtered topic within the limit, and how long that took."""
+    found = _arrivals(spark, tables_dir, keywords, topics, limit_seconds)
+    return found.groupBy("topic").agg(
+        F.count("*").alias("matching"), F.count("delay_s").alias("relayed"), F.count_if(F.col("delay_s").isNull()).alias("missing"),
+        F.median("delay_s").alias("median_delay_s"), F.max("delay_s").alias("max_delay_s"))
+
+
+def missing_relayed_messages(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWORDS, topics=None, limit_seconds: int = 86_400) -> DataFrame:
+    """The matching messages whose post never reached the filtered topic within the limit."""
+    return _arrivals(spark, tables_dir, keywords, topics, limit_seconds).where(F.col("delay_s").isNull()).drop("delay_s")
+
+
 # Reference SQL (DuckDB dialect) of the stream results, used by the tests.
 FILTERED_MINUTE_COUNTS_SQL = """
 SELECT timezone('UTC', time_bucket(INTERVAL 1 minute, "timestamp")) AS window_start,

@@ -57,6 +57,19 @@ def await_all(queries: list[StreamingQuery]) -> None:
                 q.stop()
 
 
+def start_together(writers: list[tuple[DataStreamWriter, str | None]], trigger: Trigger = AVAILABLE_NOW) -> None:
+    """Start writers, each with its path if it has one, and wait for them; if any fails, even at its start, the others stop."""
+    queries: list[StreamingQuery] = []
+    try:
+        for writer, path in writers:
+            queries.append(trigger.apply(writer).start(path) if path else trigger.apply(writer).start())
+    except Exception:
+        for query in queries:
+            query.stop()
+        raise
+    await_all(queries)
+
+
 def run(writer: DataStreamWriter, trigger: Trigger = AVAILABLE_NOW, path: str | None = None) -> StreamingQuery:
     """Start one writer and, for ``available_now``, wait until it has caught up."""
     query = trigger.apply(writer).start(path) if path else trigger.apply(writer).start()
