@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
 from postpulse.llm.number_table import NumberTable
 from postpulse.llm.word_windows import prefix_sums, span_hashes
 
-#: Words whose ids a Python worker remembers; about 50 bytes each.
-REMEMBERED_WORDS = 1 << 21
+#: Words whose ids a task remembers; about 50 bytes each.
+REMEMBERED_WORDS = 1 << 19
 _PART = 1 << 20  # bytes that are cut into words at a time
 _BETWEEN_WORDS = re.compile(rb"(?<=[A-Za-z0-9]) (?=[A-Za-z0-9])")
 
@@ -23,9 +22,8 @@ _ALNUM = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
 _BLANK = np.array([i <= 32 or i in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for i in range(256)])
 
 
-@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> TextEncoder:
-    """The encoder for a tokenizer's JSON; kept, with what it has learnt, for a worker's later tasks."""
+    """The encoder for a tokenizer's JSON; each task has its own, so that a worker's memory is free for what comes after."""
     return TextEncoder(definition)
 
 
@@ -51,7 +49,7 @@ class TextEncoder:
 
     Words repeat far more often than texts. So texts are cut where the tokenizer surely starts a new word, and the ids of
     each word, known by a 64-bit hash, are looked up. It suits tokenizers that keep apart words, and letters and
-    punctuation. Special tokens written out in a text are ordinary text.
+    punctuation. Special tokens written out in a text get their own ids, as the tokenizer gives them.
     """
 
     def __init__(self, definition: str):
@@ -59,7 +57,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
