@@ -1,7 +1,8 @@
 """Phrases whose words keep company more than their parts would suggest, counted by sorting suffixes.
 
 Every word begins a suffix: its language and up to ``WORDS`` words of its piece of text. Equal suffixes of a slice of
-text are counted together, and suffixes then go to ranges of their leading words, which split even the most frequent
+text are counted together. They end early where two neighbouring words are surely too rare a pair for any phrase: one pass over
+the text before counts pairs in a table of fixed size, where a crowded place can only keep more. The suffixes then go to ranges of their leading words, which split even the most frequent
 beginning over many tasks. Each range is sorted by multikey three-way quicksort on suffix pointers: a part of equal words is a
 phrase, its weight the phrase's count, and parts below the least count are given up. A phrase that may go on in the
 neighbouring range is handed on whatever its count, and added up.
@@ -9,6 +10,7 @@ neighbouring range is handed on whatever its count, and added up.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from math import ceil
 
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.rows import corpus, small, stored
-from postpulse.llm.word_windows import prefix_sums, span_hashes
+from postpulse.llm.word_windows import mixed, prefix_sums, span_hashes
 
 #: Longest phrase, least count of a phrase, and phrases reported of each language.
 WORDS, LEAST_COUNT, REPORTED = 4, 30, 2000
@@ -26,6 +28,8 @@ WORDS, LEAST_COUNT, REPORTED = 4, 30, 2000
 ABSORBED_PERCENT = 80
 #: Bytes of text whose suffixes one task sorts, about.
 RANGE_BYTES = 8 << 20
+#: Places of the table that counts pairs of words, by hash, and the parts it is added up in.
+PAIR_PLACES, _PARTS = 1 << 23, 64
 #: A suffix this frequent in one slice of text is kept back, to leave the task only once.
 _OFTEN, _KEPT_BACK = 16, 200_000
 
@@ -52,26 +56,76 @@ def _gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arr
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data[places])])
 
 
-def _suffixes(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The words and the count of each distinct suffix in ``texts``."""
-    data = np.frombuffer(_BETWEEN.join([*texts, b""]), np.uint8)
-    kind = _KIND[data]
-    word = kind == 0
-    before = np.concatenate(([False], word[:-1]))
-    starts = np.flatnonzero(word & ~before)
-    if not len(starts):
-        return pa.array([], pa.binary()), np.empty(0, np.int64)
-    ended = np.cumsum(kind == 2)
-    last = np.searchsorted(ended[starts], ended[starts], side="right")
-    # All words with one line feed after each.
-    written = _WRITTEN[data][word | before]
-    begins = np.concatenate(([0], np.flatnonzero(written == 10) + 1))
-    spans = begins[:-1], begins[np.minimum(np.arange(len(starts)) + WORDS, last)] - 1
-    _, at, counts = np.unique(span_hashes(prefix_sums(written), *spans), return_index=True, return_counts=True)
-    return _gathered(written, spans[0][at], (spans[1] - spans[0])[at]), counts
-
-
-def _written_out(batches, text: str, lang: str):
+class _Written:
+    """The words of texts that share a language, one line each, and which of them follow each other within a piece."""
+
+    def __init__(self, texts: list[bytes], lang: str):
+        data = np.frombuffer(_BETWEEN.join([*texts, b""]), np.uint8)
+        kind = _KIND[data]
+        word = kind == 0
+        before = np.concatenate(([False], word[:-1]))
+        ended = np.cumsum(kind == 2, dtype=np.int32)[word & ~before]
+        self.text = _WRITTEN[data][word | before]
+        self.begins = np.concatenate(([0], np.flatnonzero(self.text == 10) + 1))
+        self.followed = np.concatenate((ended[1:] == ended[:-1], [False]))[: len(ended)]
+        self._sums, self._seed = prefix_sums(self.text), np.uint64(zlib.crc32(lang.encode()))
+
+    def hashes(self, first: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """One hash for each run of ``sizes`` words."""
+        return mixed(span_hashes(self._sums, self.begins[first], self.begins[first + sizes] - 1) + self._seed)
+
+    def pairs(self, places: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where pairs begin, and their places in a table of so many."""
+        first = np.flatnonzero(self.followed)
+        return first, (self.hashes(first, 2) % np.uint64(places)).astype(np.int64)
+
+    def suffixes(self, frequent: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The words and the count of each distinct suffix; ``frequent`` has a bit for each place in the table of pairs."""
+        first, places = self.pairs(8 * len(frequent))
+        going = np.zeros(len(self.followed) + WORDS, np.int64)
+        going[first] = frequent[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1
+        words = np.arange(len(self.followed))
+        sizes = np.ones(len(words), np.int64)
+        for ahead in range(WORDS - 2, -1, -1):
+            sizes = 1 + going[words + ahead] * sizes
+        _, at, counts = np.unique(self.hashes(words, sizes), return_index=True, return_counts=True)
+        starts = self.begins[at]
+        return _gathered(self.text, starts, self.begins[at + sizes[at]] - 1 - starts), counts
+
+
+def _by_language(batches):
+    """The words of all texts, a slice of one language at a time."""
+    for batch in small(batches):
+        groups: dict[str, list[bytes]] = {}
+        for text, lang in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("lang").to_pylist()):
+            groups.setdefault("und" if lang is None else lang, []).append(text or b"")
+        for lang, texts in groups.items():
+            yield lang, _Written(texts, lang)
+
+
+def _frequent_pairs(rows: DataFrame, least: int, places: int) -> np.ndarray:
+    """A bit for each place in the table of pairs: whether ``least`` pairs or more fell on it."""
+
+    def count(batches):
+        table = np.zeros(places, np.uint8)
+        for _, written in _by_language(batches):
+            met, counts = np.unique(written.pairs(places)[1], return_counts=True)
+            table[met] = np.minimum(table[met] + counts, 255)
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array([part.tobytes() for part in np.split(table, _PARTS)], pa.binary())], names=["part", "counts"])
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                sums[part] = np.minimum(sums.get(part, 0) + np.frombuffer(counts, np.uint8).astype(np.uint16), 255)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([np.packbits(x >= min(least, 255)).tobytes() for x in sums.values()], pa.binary())], names=["part", "frequent"])
+
+    counted = rows.mapInArrow(count, "part int, counts binary").repartition("part").mapInArrow(add, "part int, frequent binary")
+    found = {r.part: r.frequent for r in counted.collect()}  # one bit a place, a megabyte in all
+    return np.frombuffer(b"".join(found.get(part, bytes(places // _PARTS // 8)) for part in range(_PARTS)), np.uint8)
+
+
+def _written_out(batches, frequent_pairs: np.ndarray):
     """``lang``, ``words`` and ``n`` of the suffixes of all texts; frequent ones once a task."""
     names = ["lang", "words", "n"]
     often: Counter = Counter()
@@ -81,17 +135,13 @@ def _written_out(batches, text: str, lang: str):
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.binary()), pa.array(list(often.values()), pa.int64())], names=names)
         often.clear()
 
-    for batch in small(batches):
-        groups: dict[str, list[bytes]] = {}
-        for value, name in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column(lang).to_pylist()):
-            groups.setdefault("und" if name is None else name, []).append(value or b"")
-        for name, texts in groups.items():
-            words, counts = _suffixes(texts)
-            frequent = counts >= _OFTEN
-            for key, n in zip(words.filter(pa.array(frequent)).to_pylist(), counts[frequent].tolist()):
-                often[name, key] += n
-            rest = pa.array(~frequent)
-            yield pa.RecordBatch.from_arrays([pa.array([name], pa.string()).take(pa.array(np.zeros(int((~frequent).sum()), np.int32))), words.filter(rest), pa.array(counts[~frequent])], names=names)
+    for name, written in _by_language(batches):
+        words, counts = written.suffixes(frequent_pairs)
+        frequent = counts >= _OFTEN
+        for key, n in zip(words.filter(pa.array(frequent)).to_pylist(), counts[frequent].tolist()):
+            often[name, key] += n
+        rest = pa.array(~frequent)
+        yield pa.RecordBatch.from_arrays([pa.array([name], pa.string()).take(pa.array(np.zeros(int((~frequent).sum()), np.int32))), words.filter(rest), pa.array(counts[~frequent])], names=names)
         if len(often) > _KEPT_BACK:
             yield from kept_back()
     yield from kept_back()
@@ -174,7 +224,7 @@ def _sorted_range(batches, least: int):
     yield pa.RecordBatch.from_arrays([lang.take(pa.array([row for row, _, _ in found])), pa.array(texts, pa.binary()).cast(pa.string()), pa.array([n for _, _, n in found], pa.int64())], names=["lang", "phrase", "n"])
 
 
-def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+def count_phrases(documents: DataFrame, least: int = LEAST_COUNT, pair_places: int = PAIR_PLACES) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` for all phrases of up to ``WORDS`` words that occur ``least`` times or more.
 
     Words are what spaces and tabs part within a piece, and pieces end at ``.,;:!?`` and line ends; letters A-Z count as
@@ -184,7 +234,8 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     rows = documents.select("text", F.col("lang").cast("string").alias("lang"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(ceil(size / RANGE_BYTES), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    suffixes = rows.mapInArrow(lambda batches: _written_out(batches, "text", "lang"), "lang string, words binary, n long")
+    frequent = _frequent_pairs(rows, least, pair_places)
+    suffixes = rows.mapInArrow(lambda batches: _written_out(batches, frequent), "lang string, words binary, n long")
     routed = suffixes.repartitionByRange(ranges, "lang", "words")
     found = routed.mapInArrow(lambda batches: _sorted_range(batches, least), "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

@@ -54,13 +54,13 @@ def brute_phrases(rows, least, reported):
             yield lang, rank, phrase.decode(), -a, left, right, counts[()], -score
 
 
-@pytest.mark.parametrize("range_bytes, often", [(8 << 20, 16), (2000, 2)])
-def test_phrases_equal_those_counted_one_by_one(spark, monkeypatch, range_bytes, often):
-    monkeypatch.setattr(phrases, "RANGE_BYTES", range_bytes)  # many ranges cut phrases at their edges
-    monkeypatch.setattr(phrases, "_OFTEN", often)
+@pytest.mark.parametrize("range_bytes, pair_places", [(8 << 20, 1 << 23), (2000, 1 << 9)])
+def test_phrases_equal_those_counted_one_by_one(spark, monkeypatch, range_bytes, pair_places):
+    """Many small ranges cut phrases at their edges, and a crowded table of pairs tells little; neither changes the result."""
+    monkeypatch.setattr(phrases, "RANGE_BYTES", range_bytes)
     rows = made_up_texts()
     documents = spark.createDataFrame([(*row, 1, "clash") for row in rows], "text string, lang string, n int, phrase string").repartition(3)
-    counted = {(r.lang, r.phrase): r.n for r in phrases.count_phrases(documents, 5).collect()}
+    counted = {(r.lang, r.phrase): r.n for r in phrases.count_phrases(documents, 5, pair_places).collect()}
     assert counted == {(lang, " ".join(p) if p else None): n for lang, counts in brute_counts(rows).items() for p, n in counts.items() if n >= 5}
     found = phrases.mine_phrases(documents, least=5, reported=25)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
