@@ -53,7 +53,7 @@ BAD_BELOW = 0.03
 # Kinds of lexicon entries and their codes inside the lookup literal.
 KIND_CODES = {"word": 0, "booster": 1, "dampener": 2, "negator": 3}
 
-# The lexicon is a dimension table; its literal travels with every task, so its size is bounded.
+# Up to so many entries travel with every task as a literal. Batch jobs join a larger lexicon to the tokens instead.
 MAX_LEXICON_ENTRIES = 50_000
 
 # White space as str.split() sees it, and ASCII punctuation (Java regex classes).
@@ -115,14 +115,13 @@ class Lexicon:
                       .dropDuplicates(["word"]))
         return cls(None, normalised)
 
-    def literal_only(self) -> "Lexicon":
-        if not self.is_literal:
-            raise ValueError("this lexicon is too large to travel inside a plan; "
-                             "use score_rows or label_rows, which join it to the tokens")
-        return self
+    def as_literal(self) -> "Lexicon":
+        """The lexicon as a literal whatever its size, for streams and SQL functions, which cannot join it to the tokens."""
+        if self.is_literal:
+            return self
+        return Lexicon(tuple((r["word"], r["k"], r["v"]) for r in self.table.collect()))
 
     def bucket_count(self) -> int:
-        self.literal_only()
         n = 1
         while n * 2 <= max(1, len(self.entries) // 2):
             n *= 2
@@ -202,7 +201,7 @@ def score_from_tokens_sql(text: str, annotated: str) -> str:
 
 def score_sql(text: str, lexicon: Lexicon) -> str:
     """SQL expression of the score in [-1, 1] of the SQL expression ``text``."""
-    return score_from_tokens_sql(text, _annotated_sql(text, lexicon.literal_only()))
+    return score_from_tokens_sql(text, _annotated_sql(text, lexicon.as_literal()))
 
 
 def label_sql(score: str) -> str:

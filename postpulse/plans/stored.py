@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import title_prefix as prefix_of
+from postpulse.schemas import STORED_COLUMNS
 from postpulse.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def title_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored title cut to its first 50 code points, without an ellipsis."""
@@ -20,16 +25,23 @@ def post_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.stored_posts(spark, tables_dir).agg(F.count(F.lit(1)).alias("post_count"))
 
 
+def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row with all its columns."""
+    return tables.stored_posts(spark, tables_dir).select(*STORED_COLUMNS)
+
+
 def stored_posts_view(spark: SparkSession, tables_dir: str, display: bool = False) -> DataFrame:
     """Every stored row's local id, post id, title, body and community, unchanged.
 
-    With ``display``, prints the number of stored rows (0 when empty) and the first rows under
+    Logs the number of stored rows (0 when empty). With ``display``, prints it and the first rows under
     their column names.
     """
     stored = tables.stored_posts(spark, tables_dir)
     rows = stored.select("local_id", "reddit_id", "title", "selftext", "subreddit")
+    count = stored.count()
+    log.warning("stored posts: %s", count)
     if display:
-        print(f"stored posts: {stored.count()}")
+        print(f"stored posts: {count}")
         rows.show(truncate=False)
     return rows
 
@@ -48,6 +60,8 @@ def duplicate_post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
 POST_COUNT_SQL = "SELECT count(*) AS post_count FROM stored_posts"
 
+STORED_TABLE_SQL = "SELECT local_id, reddit_id, title, selftext, subreddit, num_comments, ups, downs FROM stored_posts"
+
 STORED_POSTS_VIEW_SQL = "SELECT local_id, reddit_id, title, selftext, subreddit FROM stored_posts"
 
 TITLE_PREFIX_SQL = "SELECT local_id, substring(title, 1, 50) AS title_prefix FROM stored_posts"

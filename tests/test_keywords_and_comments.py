@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from postpulse.functions.keywords import check_pattern, keyword_pattern, split_at_commas
+from postpulse.functions.keywords import check_pattern, config_keywords, keyword_pattern, matches_any, matches_any_of, split_at_commas, valid_keywords
 from postpulse.operators.comments import nest_comments
 from postpulse.plans import comments as comment_jobs
 from postpulse.plans import posts as post_jobs
+from postpulse.plans import watch as watch_jobs
 
 
 def test_pattern_building():
@@ -78,3 +79,18 @@ def test_thread_export_counts(spark):
 def test_comment_sentiment_adds_up(spark):
     rows = comment_jobs.comment_sentiment_by_post(spark, tables_dir("odd")).collect()
     assert rows and all(r.comments == r.good + r.bad + r.neutral for r in rows)
+
+
+def test_each_keyword_keeps_its_own_groups(spark):
+    titles = spark.createDataFrame([("aa",), ("ab",), ("food",), (None,)], "title string")
+    assert [r.title for r in titles.where(matches_any(F.col("title"), valid_keywords(spark, ["xyz", r"(a)\1"]))).collect()] == ["aa"]
+    listed = titles.withColumn("keywords", F.array(F.lit("xyz,b"), F.lit(r"(o)\1"), F.lit(None)))
+    assert [r.title for r in listed.where(matches_any_of(F.col("title"), config_keywords(F.col("keywords")))).collect()] == ["ab", "food"]
+    assert titles.where(matches_any_of(F.col("title"), F.array().cast("array<string>"))).count() == 3
+
+
+def test_publishing_no_posts(spark, tmp_path):
+    for name in ("submissions", "watch_configs"):
+        spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert post_jobs.publish_by_community(spark, str(tmp_path)).isEmpty()
+    assert watch_jobs.community_listing_publish(spark, str(tmp_path)).isEmpty()

@@ -177,3 +177,14 @@ def test_random_payloads_decode_like_brute_force(spark, objects):
             assert row[key] == bf.int_value(obj, key), (text, key)
         expected_time = bf.time_value(obj, "created_utc")
         assert row.created_utc == (None if expected_time is None else expected_time.replace(tzinfo=None)), text
+
+
+@pytest.mark.parametrize("text", ["2023-11-14T22:13Z", "20231114T221300Z", "20231114T2213Z", "2023-11-14T23:13+01:00", "2023-11-14 22:13"])
+def test_iso_times_in_all_their_forms(spark, text):
+    at = spark.range(1).select(F.unix_seconds(pl.iso_text_to_timestamp(F.lit(text)))).first()[0]
+    assert at == 1_700_000_000 - 20
+
+
+def test_nothing_may_follow_an_object(spark):
+    for text in ('{"a":1},"end of payload"', '{"a":1}]', '{"a":1} {"b":2}', '{"a":1},1'):
+        assert spark.range(1).select(pl.json_object(F.lit(text)).isNull()).first()[0]

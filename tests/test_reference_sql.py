@@ -16,6 +16,7 @@ CASES = [
     (ranking.top_n_per_community, ranking.TOP_100_PER_COMMUNITY_SQL),
     (stored.post_count, stored.POST_COUNT_SQL),
     (stored.stored_posts_view, stored.STORED_POSTS_VIEW_SQL),
+    (stored.stored_table, stored.STORED_TABLE_SQL),
     (stored.title_prefix, stored.TITLE_PREFIX_SQL),
     (stored.duplicate_post_report, stored.DUPLICATE_POST_REPORT_SQL),
     (posts.submission_projection, posts.SUBMISSION_PROJECTION_SQL),

@@ -74,8 +74,8 @@ def test_lexicon_beyond_the_bound_stays_a_table(spark):
     table = spark.createDataFrame([(f"w{i}", "word", 1.0) for i in range(20)], "word string, kind string, valence double")
     big = sent.Lexicon.from_dataframe(table, max_entries=10)
     assert not big.is_literal and big.table.count() == 20
-    with pytest.raises(ValueError):
-        sent.register_label_function(spark, big, "too_big")
+    sent.register_label_function(spark, big, "label_by_table")
+    assert spark.sql("SELECT label_by_table('a w19 here')").first()[0] == "good"
     with pytest.raises(ValueError):
         sent.label_rows(table, "word", big)
 
@@ -131,8 +131,8 @@ def test_table_lexicon_path_equals_literal_path(spark, folder):
     a = {r.local_id: (r.score, r.sentiment) for r in sent.with_sentiment(stored, "title", literal).collect()}
     b = {r.local_id: (r.score, r.sentiment) for r in sent.with_sentiment(stored, "title", joined, key=["local_id"]).collect()}
     assert a == b
-    with pytest.raises(ValueError):
-        sent.sentiment_score("title", joined)
+    as_expression = stored.select("local_id", sent.sentiment_score("title", joined).alias("score")).collect()
+    assert {r.local_id: r.score for r in as_expression} == {i: score for i, (score, _) in a.items()}
 
 
 def test_table_lexicon_labels_texts_without_keys(spark):
@@ -142,3 +142,13 @@ def test_table_lexicon_labels_texts_without_keys(spark):
     a = sorted(((r.id, r.body, r.sentiment) for r in sent.label_texts(comments, "body", literal).collect()), key=repr)
     b = sorted(((r.id, r.body, r.sentiment) for r in sent.label_texts(comments, "body", joined).collect()), key=repr)
     assert a == b and any(r[2] is None for r in a)
+
+
+def test_large_lexicons_serve_expressions_too(spark):
+    """Streams and the SQL function need one expression, however many entries the lexicon has."""
+    entries = spark.range(60_000).selectExpr("concat('word', id) AS word", "'word' AS kind", "IF(id % 2 = 0, 2.0D, -2.0D) AS valence")
+    lexicon = sent.Lexicon.from_dataframe(entries)
+    assert not lexicon.is_literal
+    sent.register_label_function(spark, lexicon, "large_lexicon_label")
+    found = spark.sql("SELECT large_lexicon_label('a word59998 here') AS good, large_lexicon_label('a word59999 here') AS bad").first()
+    assert tuple(found) == ("good", "bad")
