@@ -20,6 +20,7 @@ from postpulse.plans.common import load_lexicon
 from postpulse.streaming import analysis, intervals
 from postpulse.streaming.delays import first_arrivals, start_delay_stream
 from postpulse.streaming.relay import read_relayed, start_relay
+from postpulse.streaming.repeats import SENT, start_repeat_free_relay
 from postpulse.streaming.runner import run
 from postpulse.streaming.snapshot import read_snapshot, start_snapshot_stream
 from postpulse.schemas import ENVELOPE
@@ -59,6 +60,13 @@ def keyword_filter_relay(spark: SparkSession, tables_dir: str, keywords=DEFAULT_
     return read_relayed(spark, f"{work}/filtered")
 
 
+def repeat_free_relay(spark: SparkSession, tables_dir: str, keywords=DEFAULT_KEYWORDS, topics=None, hold_seconds: int = 86_400) -> DataFrame:
+    """Relay like ``keyword_filter_relay``, but send a payload again only once ``hold_seconds`` have passed since it was sent."""
+    work = new_work_dir(spark, "repeat-free-relay")
+    start_repeat_free_relay(spark, table_topics(tables_dir), f"{work}/filtered", f"{work}/_cp", valid_keywords(spark, keywords), topics, hold_seconds)
+    return spark.read.schema(SENT).parquet(f"{work}/filtered")
+
+
 def sentiment_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled per-message feed of the filtered topic."""
     work = new_work_dir(spark, "sentiment-feed")

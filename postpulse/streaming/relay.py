@@ -18,14 +18,14 @@ from postpulse.streaming.runner import AVAILABLE_NOW, Trigger, run
 RELAYED_KEYS = pl.POST_KEYS
 
 
-def filter_and_encode(messages: DataFrame, keywords: list[str]) -> DataFrame:
+def filter_and_encode(messages: DataFrame, keywords: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages whose decoded title matches a keyword, as ``topic, partition, offset, timestamp,
     value``: the post's non-NULL fields as JSON, ``created_utc`` as ISO-8601 UTC, and
-    ``subreddit`` from the payload or else the source topic."""
-    kept = pl.decode_posts(messages, ("topic", "partition", "offset", "timestamp")).where(matches_any(F.col("title"), keywords))
+    ``subreddit`` from the payload or else the source topic. Columns named in ``keep`` stay."""
+    kept = pl.decode_posts(messages, ("topic", "partition", "offset", "timestamp", *keep)).where(matches_any(F.col("title"), keywords))
     record = F.struct(*[F.col(k) for k in RELAYED_KEYS],
                       F.coalesce(F.col("subreddit"), F.col("topic")).alias("subreddit"))
-    return kept.select("topic", "partition", "offset", "timestamp", pl.post_to_json(record).alias("value"))
+    return kept.select("topic", "partition", "offset", "timestamp", *keep, pl.post_to_json(record).alias("value"))
 
 
 def relay_stream(spark: SparkSession, source, keywords=DEFAULT_KEYWORDS, topics=None) -> DataFrame:
