@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 
 def url_host(url: Column) -> Column:
-    """The lower-case host of an absolute URL without user, port and final dot; null if there is none."""
-    return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*?)\.?(?:[:/?#]|$)", 1)), F.lit(""))
+    """The lower-case host of an absolute URL without user, port and final dot; null if there is none. IPv6 addresses keep their brackets."""
+    return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^]/?#]*\]|[^/?#:]*?)\.?(?:[:/?#]|$)", 1)), F.lit(""))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
