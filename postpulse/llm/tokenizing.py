@@ -12,7 +12,8 @@ from postpulse.llm.word_windows import prefix_sums, span_hashes
 
 #: Words whose ids a task remembers; about 50 bytes each.
 REMEMBERED_WORDS = 1 << 19
-_PART = 1 << 20  # bytes that are cut into words at a time
+#: Bytes that are cut into words at a time. Finding the words takes many times their memory.
+_PART = 1 << 18
 _BETWEEN_WORDS = re.compile(rb"(?<=[A-Za-z0-9]) (?=[A-Za-z0-9])")
 
 _GAP = b"\0\0\0"  # between texts, so that none of them is cut by what its neighbours hold
