@@ -66,24 +66,39 @@ def match_keywords(titles: DataFrame, keywords: DataFrame) -> DataFrame:
     """Pairs of ``id`` and ``keyword`` for every title that holds a keyword of ``keywords(keyword)``.
 
     A title can match a keyword of plain parts only if it holds all fragments of these parts. So each keyword waits in an index
-    under the fragment that fewest titles hold, titles look up their own fragments, and only the pairs found that way are matched as
-    expressions. Keywords of another form, or without a fragment, are few by nature and are matched with every title.
+    under the fragments of two parts, of each part the one that fewest titles hold. Titles look up all pairs of such fragments that
+    they hold, and only what is found that way is matched as an expression. One fragment would not do: a common word's titles would
+    each meet all keywords with that word. Keywords of another form, or without a fragment, are few by nature and are matched with
+    every title.
     """
     valid = keywords.select("keyword").distinct().where(pattern_is_valid(F.col("keyword")))
     parts = F.filter(F.split("keyword", _ANY_TEXT), lambda p: F.length(p) >= FRAGMENT)
-    plain = F.when(F.col("keyword").rlike(_INDEXED), F.flatten(F.transform(parts, lambda part: _fragments(part))))
-    listed = valid.withColumn("fragments", F.coalesce(plain, F.array().cast("array<string>")))
+    plain = F.when(F.col("keyword").rlike(_INDEXED), F.transform(parts, lambda part: _fragments(part)))
+    listed = valid.withColumn("parts", F.coalesce(plain, F.array().cast("array<array<string>>")))
     held = titles.select("id", F.explode(_fragments(F.col("title"))).alias("fragment"))
-    frequency = held.groupBy("fragment").agg(F.count("*").alias("titles"))
-    offered = listed.select("keyword", F.explode("fragments").alias("fragment")).join(frequency, "fragment")
-    complete = listed.where(F.size("fragments") > 0).select("keyword", F.size(F.array_distinct("fragments")).alias("needed"))
-    rarest = offered.groupBy("keyword").agg(F.min_by("fragment", F.struct("titles", "fragment")).alias("fragment"), F.count_distinct("fragment").alias("found"))
-    index = rarest.join(complete, "keyword").where(F.col("found") == F.col("needed")).select("keyword", "fragment")
-    candidates = held.join(index, "fragment").select("id", "keyword").join(titles.select("id", "title"), "id")
-    others = titles.select("id", "title").join(listed.where(F.size("fragments") == 0).select("keyword"), F.expr("title RLIKE keyword"))
+    index = _keyword_index(listed, held.groupBy("fragment").agg(F.count("*").alias("titles")))
+    used = index.select(F.explode(F.array("first", "second")).alias("fragment")).distinct()
+    own = held.join(used, "fragment", "left_semi").groupBy("id").agg(F.sort_array(F.collect_set("fragment")).alias("own"))
+    pairs = F.transform("own", lambda a, i: F.transform(F.slice("own", i + 1, F.size("own")), lambda b: F.xxhash64(a, b)))
+    found = own.select("id", F.explode(F.flatten(pairs)).alias("code")).join(index.select("keyword", F.xxhash64("first", "second").alias("code")), "code")
+    candidates = found.select("id", "keyword").join(titles.select("id", "title"), "id")
+    others = titles.select("id", "title").join(listed.where(F.size("parts") == 0).select("keyword"), F.expr("title RLIKE keyword"))
     return candidates.where(F.expr("title RLIKE keyword")).select("id", "keyword").union(others.select("id", "keyword"))
 
 
+def _keyword_index(listed: DataFrame, frequency: DataFrame) -> DataFrame:
+    """``keyword`` and the fragments ``first`` and ``second``, in this order, that a title must hold; equal ones for a single part.
+
+    Keywords with a fragment that no title holds match nothing and are left out.
+    """
+    parts = listed.select("keyword", F.posexplode("parts").alias("part", "fragments"))
+    offered = parts.select("keyword", "part", F.explode("fragments").alias("fragment")).join(frequency, "fragment", "left")
+    rarest = offered.groupBy("keyword", "part").agg(
+        F.min(F.struct("titles", "fragment")).alias("rarest"), (F.count("titles") == F.count("*")).alias("held"))
+    chosen = rarest.groupBy("keyword").agg(F.slice(F.sort_array(F.collect_set("rarest")), 1, 2)["fragment"].alias("chosen"), F.every("held").alias("held"))
+    return chosen.where("held").select("keyword", F.array_min("chosen").alias("first"), F.array_max("chosen").alias("second"))
+
+
 def keyword_list_matches(spark: SparkSession, tables_dir: str, keywords: DataFrame | None = None) -> DataFrame:
     """For each keyword of a long list, how many current posts match it and the newest of them.
 

@@ -187,6 +187,17 @@ def test_each_keyword_of_a_list_is_what_it_gives_alone(spark):
     assert sorted(r.keyword for r in words.invalid_keywords(listed).collect()) == ["(unclosed", "["]
 
 
+def test_titles_meet_only_keywords_whose_parts_they_hold(spark):
+    others = [f"{a}{b}word" for a in "abcdefgh" for b in "klmnopqr"]
+    titles = spark.createDataFrame([(w, f"common {w}") for w in others], "id string, title string")
+    listed = spark.createDataFrame([(f"common.*{w}",) for w in others], "keyword string")
+    frequency = titles.select(F.explode(words._fragments(F.col("title"))).alias("fragment")).groupBy("fragment").agg(F.count("*").alias("titles"))
+    parts = listed.withColumn("parts", F.transform(F.split("keyword", r"\.\*"), lambda p: words._fragments(p)))
+    index = {r.keyword: {r.first, r.second} for r in words._keyword_index(parts, frequency).collect()}
+    assert index == {f"common.*{w}": {w[:4], "comm"} for w in others}
+    assert sorted(map(tuple, words.match_keywords(titles, listed).collect())) == sorted((w, f"common.*{w}") for w in others)
+
+
 def test_keyword_counts_and_newest_posts(spark):
     found = words.keyword_list_matches(spark, tables_dir("sf0.01")).collect()
     posts = [r for r in current(rows_of(spark, "sf0.01", "submissions", "id", "title", "created_utc", "fetched_at")) if r.title is not None]
