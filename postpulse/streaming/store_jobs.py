@@ -13,7 +13,7 @@ from postpulse.functions.sentiment import Lexicon, label_rows, text_label
 from postpulse.operators.aggregates import sentiment_totals
 from postpulse.schemas import STORED
 from postpulse.sources import batches
-from postpulse.sources.tables import spread
+from postpulse.sources.tables import in_pieces
 from postpulse.sources.store import CYCLE, PostStore, cycle_totals
 from postpulse.sources.topics import read_topics
 from postpulse.streaming.runner import AVAILABLE_NOW, Trigger, run, snapshot_writer
@@ -25,11 +25,11 @@ ARRIVAL_ORDER = ("topic", "partition", "offset")
 def store_batch(store: PostStore, messages: DataFrame, batch_id) -> None:
     """Quarantine the batch's rejected messages and append the accepted ones with new local ids.
 
-    The batch is decoded once (spread over the cores when it arrives in fewer partitions) and
-    kept for the three passes over it: quarantine, id blocks and the append.
+    The batch is decoded once, in pieces so that no task holds much of it, and kept for the three
+    passes over it: quarantine, id blocks and the append.
     """
     obj = pl.parse_payload(F.col("value"))
-    parsed = spread(messages).select("topic", "partition", "offset", "timestamp", "value", obj.alias("obj"))
+    parsed = in_pieces(messages).select("topic", "partition", "offset", "timestamp", "value", obj.alias("obj"))
     accepted, reason = pl.store_key_check(F.col("obj"))
     flagged = parsed.withColumn("_accepted", accepted).withColumn("reason", reason).persist()
     try:

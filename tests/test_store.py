@@ -11,6 +11,7 @@ from postpulse.plans import sentiment as sentiment_jobs
 from postpulse.plans.common import load_lexicon
 from postpulse.sources import tables
 from postpulse.sources.store import PostStore
+from postpulse.sources.tables import in_pieces
 from postpulse.sources.topics import FileTopics
 from postpulse.streaming.store_jobs import start_incremental_totals, start_store_consumer, store_batch, stored_rows_stream
 
@@ -134,3 +135,10 @@ def test_two_consumers_share_a_store(spark):
     rows = store.scan()
     assert rows.count() + store.quarantined().count() == messages.count()
     assert rows.select("local_id").distinct().count() == rows.count()
+
+
+def test_decoded_messages_are_dealt_to_more_tasks_as_a_scan_grows(spark):
+    rows = spark.range(100)
+    assert in_pieces(rows.repartition(1)).rdd.getNumPartitions() == 8
+    assert in_pieces(rows.repartition(6)).rdd.getNumPartitions() == 48
+    assert in_pieces(rows.repartition(6)).count() == 100
