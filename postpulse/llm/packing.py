@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.rows import add_columns, corpus, small, text_bytes
+from postpulse.llm.rows import add_columns, corpus, small, text_bytes, tidy
 from postpulse.llm.tokenizing import load_tokenizer
 
 SEQUENCE = 2048
@@ -97,7 +97,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = END_
     # Copies share a place on the curve; their ids, then their texts, spread them over tasks.
     order = [F.col("place"), F.col("doc_id"), F.xxhash64("text")]
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select("doc_id", "text", F.spark_partition_id().cast("long").alias("task")).mapInArrow(pack, _PIECES)
+    return ordered.select("doc_id", "text", F.spark_partition_id().cast("long").alias("task")).mapInArrow(tidy(pack), _PIECES)
 
 
 class _Run:
