@@ -1,12 +1,13 @@
-"""What tasks leave behind in memory."""
+"""What tasks and stored steps leave behind in memory and on disk."""
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pytest
 
-from postpulse.llm.rows import tidy
+from postpulse.llm.rows import stored, tidy
 
 
 def _resident() -> int:
@@ -26,3 +27,18 @@ def test_a_task_gives_its_memory_back():
     before = _resident()
     assert list(tidy(run)([])) == [3000]
     assert _resident() - before < 60_000_000
+
+
+def _shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_storing_rows_leaves_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    rows = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.time() + 20
+    while (left := _shuffle_files(spark) - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left
+    assert rows.count() == 1000
