@@ -9,6 +9,7 @@ offsets at which decoding can begin. ``shard`` and ``position`` put the blocks i
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.llm.huffman import STRIDE, Code, code_lengths
-from postpulse.llm.rows import add_columns, corpus, small, stored, text_bytes
-from postpulse.llm.tokenizing import load_tokenizer
+from postpulse.llm.rows import add_columns, corpus, small, stored, text_bytes, tidy
+from postpulse.llm.tokenizing import TextEncoder, load_tokenizer
 from postpulse.session import new_work_dir
 
 BLOCK_IDS = 1 << 20
 END_ID = 2
+#: Words whose ids a worker remembers from one task to the next.
+KEPT_WORDS = 1 << 20
 
 _BLOCKS = "shard int, position long, n long, doc_ids array<long>, sizes array<long>, offsets array<long>, data binary"
 
 
+@lru_cache(maxsize=1)
+def _kept_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a worker: most of the time goes to words that it meets for the first time."""
+    return load_tokenizer(definition, KEPT_WORDS)
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian, 16 bits each if the vocabulary allows, else 32), ``end_id`` last.
 
@@ -36,7 +45,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def start():
-        encoder = load_tokenizer(definition.value)
+        encoder = _kept_encoder(definition.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         return lambda batch: [pa.array([ids + end for ids in encoder.encode(text_bytes(batch))], pa.binary())]
 
@@ -71,21 +80,20 @@ def write_token_files(tokens: DataFrame, path: str, dtype: str = "<u2") -> None:
     used = np.flatnonzero(lengths)
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist())), "id long, length int").coalesce(1).write.parquet(f"{path}/code")
 
-    def encode():
+    def encode(batches):
         code = Code(lengths)
-
-        def work(batch):
+        for batch in small(batches):
             ids = batch.column("ids").to_pylist()
             sizes = np.array([len(x) for x in ids], np.int64) // np.dtype(dtype).itemsize
             data, offsets = code.encode(np.frombuffer(b"".join(ids), dtype), sizes)
-            return [pa.array(sizes), pa.array(data, pa.binary()), pa.array(offsets, pa.list_(pa.int64()))]
-
-        return work
-
-    encoded = add_columns(tokens, "size long, data binary, offsets array<long>", encode, drop=("ids",))
-    ordered = (encoded.withColumn("tie", F.xxhash64("size", "data"))
-               .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie"))
-    ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(_gather, _BLOCKS).write.parquet(f"{path}/blocks")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("shard"), batch.column("doc_id"), pa.array(sizes), pa.array(data, pa.binary()), pa.array(offsets, pa.list_(pa.int64()))],
+                names=["shard", "doc_id", "size", "data", "offsets"])
+
+    # Dealing rows out by range reads them twice, so they are encoded only after that.
+    ordered = tokens.select("doc_id", "ids", F.xxhash64("ids").alias("tie")).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    placed = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
+    placed.mapInArrow(tidy(lambda batches: _gather(encode(batches))), _BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _gather(batches):

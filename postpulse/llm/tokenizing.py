@@ -10,7 +10,7 @@ import numpy as np
 from postpulse.llm.number_table import NumberTable
 from postpulse.llm.word_windows import prefix_sums, span_hashes
 
-#: Words whose ids a task remembers; about 50 bytes each.
+#: Words whose ids an encoder remembers unless told otherwise; about 50 bytes each.
 REMEMBERED_WORDS = 1 << 19
 #: Bytes that are cut into words at a time. Finding the words takes many times their memory.
 _PART = 1 << 18
@@ -23,9 +23,9 @@ _ALNUM = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
 _BLANK = np.array([i <= 32 or i in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for i in range(256)])
 
 
-def load_tokenizer(definition: str) -> TextEncoder:
-    """The encoder for a tokenizer's JSON; each task has its own, so that a worker's memory is free for what comes after."""
-    return TextEncoder(definition)
+def load_tokenizer(definition: str, remembered: int = REMEMBERED_WORDS) -> TextEncoder:
+    """A new encoder for a tokenizer's JSON. A task that drops its own leaves the worker's memory free for what comes after."""
+    return TextEncoder(definition, remembered)
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
@@ -53,16 +53,17 @@ class TextEncoder:
     punctuation. Special tokens written out in a text get their own ids, as the tokenizer gives them.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._remembered = remembered
         self._forget()
 
     def _forget(self) -> None:
-        self._words = NumberTable(REMEMBERED_WORDS, np.int32)
+        self._words = NumberTable(self._remembered, np.int32)
         self._ids, self._ends, self._known = np.empty(1 << 16, self.dtype), np.zeros(1 << 16, np.int64), 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -106,7 +107,7 @@ class TextEncoder:
         if not len(new):
             return words
         distinct, at = np.unique(codes[new], return_index=True)
-        if self._known + len(distinct) > REMEMBERED_WORDS and self._known:
+        if self._known + len(distinct) > self._remembered and self._known:
             self._forget()
             return self._look_up(blob, starts, ends, codes)
         at = new[at]
