@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.rows import add_columns, corpus, small, text_bytes, tidy
-from postpulse.llm.tokenizing import load_tokenizer
+from postpulse.llm.tokenizing import kept_encoder, load_tokenizer
 
 SEQUENCE = 2048
 END_ID = 1
@@ -63,12 +63,14 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return keys
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID, length: int = SEQUENCE) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID, length: int = SEQUENCE,
+                   keep_words: bool = False) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``length`` ids.
 
     Returns a row per piece: the ids ``start`` to ``start + length`` of the ``doc_tokens`` ids of a document
     (``end_id`` last; a null text is empty), at ``offset`` of sequence ``sequence_id``. Every task fills its sequences
     one after the other. What remains at its end goes to sequences whose lengths are powers of two, so nothing needs padding.
+    With ``keep_words`` a worker remembers the ids of words from one task to the next, which is faster but holds its memory.
     """
     def place():
         return lambda batch: [pa.array(hilbert_keys(project(text_bytes(batch))))]
@@ -76,7 +78,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = END_
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches):
-        encoder = load_tokenizer(definition.value)
+        encoder = (kept_encoder if keep_words else load_tokenizer)(definition.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         rest, sequence = _Run.empty(), None
         for batch in small(batches):
@@ -148,5 +150,5 @@ class _Run:
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_documents(corpus(spark, tables_dir, "doc_id", "text"), tokenizer)
+    pieces = pack_documents(corpus(spark, tables_dir, "doc_id", "text"), tokenizer, keep_words=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

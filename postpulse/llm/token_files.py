@@ -9,7 +9,6 @@ offsets at which decoding can begin. ``shard`` and ``position`` put the blocks i
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,23 +19,15 @@ from pyspark.sql.types import StructType
 
 from postpulse.llm.huffman import STRIDE, Code, code_lengths
 from postpulse.llm.rows import add_columns, corpus, small, stored, text_bytes, tidy
-from postpulse.llm.tokenizing import TextEncoder, load_tokenizer
+from postpulse.llm.tokenizing import kept_encoder as _kept_encoder
 from postpulse.session import new_work_dir
 
 BLOCK_IDS = 1 << 20
 END_ID = 2
-#: Words whose ids a worker remembers from one task to the next.
-KEPT_WORDS = 1 << 20
 
 _BLOCKS = "shard int, position long, n long, doc_ids array<long>, sizes array<long>, offsets array<long>, data binary"
 
 
-@lru_cache(maxsize=1)
-def _kept_encoder(definition: str) -> TextEncoder:
-    """One encoder for all tasks of a worker: most of the time goes to words that it meets for the first time."""
-    return load_tokenizer(definition, KEPT_WORDS)
-
-
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian, 16 bits each if the vocabulary allows, else 32), ``end_id`` last.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -12,6 +14,12 @@ from postpulse.llm.word_windows import prefix_sums, span_hashes
 
 #: Words whose ids an encoder remembers unless told otherwise; about 50 bytes each.
 REMEMBERED_WORDS = 1 << 19
+#: Words whose ids a worker remembers from one task to the next.
+KEPT_WORDS = 1 << 20
+#: New words that are encoded as one text, since each text takes time of its own.
+_JOINED = 16
+#: Words that can follow each other in one text without changing their ids, by the rule of ``word_starts``.
+_JOINABLE = re.compile(" [A-Za-z0-9À-ÖØ-öø-ÿ]+")
 #: Bytes that are cut into words at a time. Finding the words takes many times their memory.
 _PART = 1 << 18
 _BETWEEN_WORDS = re.compile(rb"(?<=[A-Za-z0-9]) (?=[A-Za-z0-9])")
@@ -28,6 +36,12 @@ def load_tokenizer(definition: str, remembered: int = REMEMBERED_WORDS) -> TextE
     return TextEncoder(definition, remembered)
 
 
+@lru_cache(maxsize=1)
+def kept_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a worker: most of the time goes to words that it meets for the first time."""
+    return load_tokenizer(definition, KEPT_WORDS)
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Where a text can be cut without changing its ids, in ascending order.
 
@@ -112,16 +126,37 @@ class TextEncoder:
             return self._look_up(blob, starts, ends, codes)
         at = new[at]
         texts = [blob[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-        lists = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        joinable = np.array([_JOINABLE.fullmatch(text) is not None for text in texts])
+        for some, encode in ((joinable, self._encode_joined), (~joinable, self._encode_apart)):
+            if some.any():
+                self._remember(distinct[some], *encode([texts[i] for i in np.flatnonzero(some).tolist()]))
+        return self._words.get(codes, -1)
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all ids."""
+        lists = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        ids = np.fromiter((i for x in lists for i in x), self.dtype, int(sizes.sum()))
-        end = int(self._ends[self._known])
-        self._ids, self._ends = _roomy(self._ids, end + len(ids)), _roomy(self._ends, self._known + len(lists) + 1)
+        return sizes, np.fromiter(chain.from_iterable(lists), self.dtype, int(sizes.sum()))
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that can follow each other; where an id begins in the text tells its word."""
+        texts = ["".join(words[i: i + _JOINED]) for i in range(0, len(words), _JOINED)]
+        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        lists = [x.ids for x in found]
+        counts = np.fromiter(map(len, lists), np.int64, len(lists))
+        total = int(counts.sum())
+        begins = np.fromiter((begin for x in found for begin, _ in x.offsets), np.int64, total)
+        begins += np.repeat(np.cumsum([0, *map(len, texts[:-1])]), counts)
+        word = np.searchsorted(np.cumsum(np.fromiter(map(len, words), np.int64, len(words))), begins, side="right")
+        return np.bincount(word, minlength=len(words)), np.fromiter(chain.from_iterable(lists), self.dtype, total)
+
+    def _remember(self, codes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        end, n = int(self._ends[self._known]), len(codes)
+        self._ids, self._ends = _roomy(self._ids, end + len(ids)), _roomy(self._ends, self._known + n + 1)
         self._ids[end: end + len(ids)] = ids
-        self._ends[self._known + 1: self._known + 1 + len(lists)] = end + np.cumsum(sizes)
-        self._words.add(distinct, np.arange(self._known, self._known + len(lists)))
-        self._known += len(lists)
-        return self._words.get(codes, -1)
+        self._ends[self._known + 1: self._known + 1 + n] = end + np.cumsum(sizes)
+        self._words.add(codes, np.arange(self._known, self._known + n))
+        self._known += n
 
 
 def _roomy(array: np.ndarray, size: int) -> np.ndarray:
