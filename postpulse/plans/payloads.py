@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +138,12 @@ def local_id_assign(spark: SparkSession, tables_dir: str, base: int = 0) -> Data
     """Row ids for the accepted messages, above ``base`` and growing with arrival."""
     accepted = accepted_messages(tables.topic_messages(spark, tables_dir)).select(
         "topic", "partition", "offset", "timestamp")
-    return assign_local_ids(accepted, base).select(*COORDS, "local_id")
+    # Numbering reads its rows twice, first for a sample of their order; payloads are only parsed the first time.
+    accepted.persist(StorageLevel.DISK_ONLY)
+    try:
+        return assign_local_ids(accepted, base).select(*COORDS, "local_id")
+    finally:
+        accepted.unpersist()
 
 
 def approx_distinct_posts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,6 +85,36 @@ def test_required_keys(spark):
                    (False, "missing:title,selftext")]
 
 
+def test_required_keys_of_odd_payloads(spark):
+    # Made up for the test: no payload, other JSON values, keys of other case, inside a value or with odd values.
+    every = ",".join(pl.REQUIRED_STORE_KEYS)
+    nested = '{"id": {"title": 1}, "title": [], "selftext": null, "num_comments": {}, "ups": "", "downs": false}'
+    texts = [None, "", "null", "[]", "{}", '{"ID": 1}', '{"x": ' + nested + "}", nested, nested + " x"]
+    df = spark.createDataFrame([(i, None if t is None else t.encode()) for i, t in enumerate(texts)], "i int, value binary")
+    obj = pl.parse_payload(F.col("value"))
+    accepted, reason = pl.store_key_check(obj)
+    missing = F.array_join(pl.missing_store_keys(obj), ",")
+    got = [tuple(r) for r in df.orderBy("i").select(accepted, reason, missing).collect()]
+    malformed, lacking = (False, "malformed", every), (False, f"missing:{every}", every)
+    assert got == [malformed] * 4 + [lacking] * 3 + [(True, None, ""), malformed]
+
+
+def test_accepted_messages_are_not_parsed_for_each_key(spark):
+    messages = spark.createDataFrame([("t", 0, 1, b"{}")], "topic string, partition int, offset long, value binary")
+    plan = jobs.accepted_messages(messages).select("offset")._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("parseJson") <= 3
+
+
+def test_local_ids_parse_payloads_once_and_keep_nothing(spark, monkeypatch):
+    read = []
+    number = jobs.assign_local_ids
+    monkeypatch.setattr(jobs, "assign_local_ids", lambda rows, base: read.append(rows.storageLevel) or number(rows, base))
+    got = jobs.local_id_assign(spark, tables_dir("sf0.01"), base=7)
+    assert read[0].useDisk and not read[0].useMemory
+    assert sorted(r.local_id for r in got.collect()) == list(range(8, 8 + got.count()))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_json_leaves_out_null_fields(spark):
     df = spark.createDataFrame([("a", None, 3)], "title string, selftext string, ups int")
     value = df.select(pl.post_to_json(F.struct("title", "selftext", "ups"))).first()[0]
